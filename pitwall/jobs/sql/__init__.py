@@ -46,7 +46,11 @@ def compose(name: str) -> str:
     visit(name)
     ctes = [f"{n} AS (\n{_body(n)}\n)" for n in order[:-1]]
     body = _body(name)
-    return ("WITH " + ",\n".join(ctes) + "\n" + body) if ctes else body
+    if not ctes:
+        return body
+    if body.upper().startswith("WITH"):
+        body = f"SELECT * FROM (\n{body}\n) AS q"
+    return "WITH " + ",\n".join(ctes) + "\n" + body
 
 
 def available() -> list[str]:
