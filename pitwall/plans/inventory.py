@@ -8,24 +8,20 @@ are skipped by Spark's listing; zero-byte files are dropped here.
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pitwall.session import hadoop_fs
 
 
-@F.pandas_udf(T.StringType())
-def _url_decode(paths):
-    return paths.map(lambda p: None if p is None else unquote(p))
-
-
 def landing_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """One row per data file below ``root``: relative path, feed and size."""
+    """One row per data file below ``root``: relative path, feed and size.
+
+    The listing's paths are fully qualified and not URL-encoded; the root is
+    qualified the same way and cut off the front.
+    """
     fs, root_path = hadoop_fs(spark, root)
-    qualified = str(fs.makeQualified(root_path).toUri()).rstrip("/") + "/"
+    prefix = fs.makeQualified(root_path).toString().rstrip("/") + "/"
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
@@ -33,10 +29,9 @@ def landing_inventory(spark: SparkSession, root: str) -> DataFrame:
         .select("path", "length")
         .where(F.col("length") > 0)
     )
-    decoded = _url_decode(F.col("path"))
     relative = F.when(
-        decoded.startswith(unquote(qualified)), F.substring(decoded, len(unquote(qualified)) + 1, 1 << 20)
-    ).otherwise(decoded)
+        F.col("path").startswith(prefix), F.expr(f"substring(path, {len(prefix) + 1})")
+    ).otherwise(F.col("path"))
     rel = files.select(relative.alias("path"), F.col("length").alias("size_bytes"))
     first = F.split(F.col("path"), "/").getItem(0)
     feed = F.regexp_replace(first, r"\.[^.]*$", "")
