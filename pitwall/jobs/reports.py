@@ -57,6 +57,11 @@ def standings_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.standings_by_round(Layers(spark, tables_dir).fact)
 
 
+def constructor_standings_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team's championship progression after every round it entered."""
+    return reports.standings_by_round(Layers(spark, tables_dir).fact, "constructor_id")
+
+
 def team_lineups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drivers of each team per season."""
     return reports.team_lineups(Layers(spark, tables_dir).fact)

@@ -144,21 +144,24 @@ def constructor_career_summary(standings: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def standings_by_round(fact: DataFrame) -> DataFrame:
-    """Each driver's cumulative points, wins and rank after every round entered."""
-    per_round = fact.groupBy("season", "round", "driver_id").agg(
+def standings_by_round(fact: DataFrame, entity: str = "driver_id") -> DataFrame:
+    """Cumulative points, wins and rank after every round the entity entered.
+
+    ``entity`` is ``driver_id`` or ``constructor_id``.
+    """
+    per_round = fact.groupBy("season", "round", entity).agg(
         F.sum(_points()).alias("_points"),
         F.count_if(F.col("is_win")).alias("_wins"),
     )
     w = (
-        Window.partitionBy("season", "driver_id")
+        Window.partitionBy("season", entity)
         .orderBy("round")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     cumulative = per_round.select(
         "season",
         "round",
-        "driver_id",
+        entity,
         F.sum("_points").over(w).alias("cum_points"),
         F.sum("_wins").over(w).alias("cum_wins"),
     )
