@@ -55,10 +55,13 @@ def orphans(
     """Child key values with no exactly equal parent key, with row counts.
 
     NULL child keys never match and are reported as a value of their own.
+    Child rows are counted per key before the anti-join, so the join sees
+    one row per distinct key (map-side combined) rather than every child row,
+    and a hot key costs no more than any other.
     """
     parent_key = parent_key or child_key
-    keys = parent.select(F.col(parent_key).alias("_pk")).distinct()
-    unmatched = child.join(keys, child[child_key] == keys["_pk"], "left_anti")
-    return unmatched.groupBy(F.col(child_key).alias("orphan_key")).agg(
+    per_key = child.groupBy(F.col(child_key).alias("orphan_key")).agg(
         F.count(F.lit(1)).alias("rows")
     )
+    keys = parent.select(F.col(parent_key).alias("_pk")).distinct()
+    return per_key.join(keys, per_key["orphan_key"] == keys["_pk"], "left_anti")

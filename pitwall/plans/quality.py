@@ -166,12 +166,9 @@ def unmatched_nationalities(
     keys = lookup.select(F.col("nationality").alias("_key")).distinct()
     frames = []
     for source, df in (("driver", drivers), ("constructor", constructors)):
-        unmatched = df.join(keys, df["nationality"] == keys["_key"], "left_anti")
-        frames.append(
-            unmatched.groupBy("nationality")
-            .agg(F.count(F.lit(1)).alias("entities"))
-            .select(F.lit(source).alias("source"), "nationality", "entities")
-        )
+        per_value = df.groupBy("nationality").agg(F.count(F.lit(1)).alias("entities"))
+        unmatched = per_value.join(keys, per_value["nationality"] == keys["_key"], "left_anti")
+        frames.append(unmatched.select(F.lit(source).alias("source"), "nationality", "entities"))
     return _union(frames)
 
 

@@ -353,13 +353,21 @@ def win_streaks(fact: DataFrame) -> DataFrame:
 
 
 def nationality_trend(fact: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Share of race entries and wins per driver nationality and season."""
-    joined = _races(fact).join(drivers.select("driver_id", "nationality"), "driver_id")
+    """Share of race entries and wins per driver nationality and season.
+
+    Race entries are first reduced to one row per season and driver, so the
+    join with the drivers table sees drivers, not entries.
+    """
+    per_driver = _races(fact).groupBy("season", "driver_id").agg(
+        F.count(F.lit(1)).alias("_entries"),
+        F.count_if(F.col("is_win")).alias("_wins"),
+    )
+    joined = per_driver.join(drivers.select("driver_id", "nationality"), "driver_id")
     by_nat = joined.groupBy("season", "nationality").agg(
-        F.count(F.lit(1)).alias("entries"),
-        F.count_if(F.col("is_win")).alias("wins"),
+        F.sum("_entries").alias("entries"),
+        F.sum("_wins").alias("wins"),
     )
-    totals = joined.groupBy("season").agg(F.count(F.lit(1)).alias("_season_entries"))
+    totals = joined.groupBy("season").agg(F.sum("_entries").alias("_season_entries"))
     return by_nat.join(totals, "season").select(
         "season",
         "nationality",
@@ -396,10 +404,23 @@ def race_classification(
     season: int,
     round_: int,
 ) -> DataFrame:
-    """One race's classification with driver and team names; unknown ids kept."""
+    """One race's classification with driver and team names; unknown ids kept.
+
+    The dimensions are first cut down to the race's ids with semi-joins, in
+    which the race's few entries can be broadcast, so the name lookups never
+    shuffle a whole dimension.
+    """
     entries = _races(fact).where((F.col("season") == season) & (F.col("round") == round_))
-    drivers = dim_drivers.select("driver_id", "driver_name").distinct()
-    teams = dim_constructors.select("constructor_id", "constructor_name").distinct()
+    drivers = (
+        dim_drivers.select("driver_id", "driver_name")
+        .join(entries.select("driver_id"), "driver_id", "left_semi")
+        .distinct()
+    )
+    teams = (
+        dim_constructors.select("constructor_id", "constructor_name")
+        .join(entries.select("constructor_id"), "constructor_id", "left_semi")
+        .distinct()
+    )
     return (
         entries.join(drivers, "driver_id", "left")
         .join(teams, "constructor_id", "left")
