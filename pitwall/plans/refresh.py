@@ -8,6 +8,8 @@ any point, ends with the same tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +74,11 @@ def _read(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+# Tables of one layer are independent of each other; their writes are
+# submitted together so that small tables do not leave the cluster idle.
+PARALLEL_WRITES = 6
+
+
 def refresh(
     spark: SparkSession,
     landing_root: str,
@@ -83,29 +90,64 @@ def refresh(
     """Rebuild every table and view; return (table_name, row_count) in build order.
 
     ``lookup`` is the nationality-to-region table published as
-    ``gold.ref_nationality_region``.
+    ``gold.ref_nationality_region``. Layers are built in order (bronze,
+    silver, gold, views), each table read back from its written upstream;
+    the tables within a layer are written concurrently.
     """
+    for namespace in ("bronze", "silver", "gold"):
+        sinks.ensure_namespace(spark, namespace, f"{warehouse.rstrip('/')}/{namespace}")
     counts: list[tuple[str, int]] = []
 
-    def write(df: DataFrame, name: str, **kw) -> None:
-        counts.append((name, sinks.write_overwrite(df, name, warehouse, fmt, **kw)))
+    def write_layer(builds: list[tuple[str, Callable[[], DataFrame]]]) -> None:
+        def one(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int]:
+            name, build = item
+            return name, sinks.write_overwrite(build(), name, warehouse, fmt)
 
-    for feed in FEEDS:
-        write(bronze.read_bronze(spark, landing_root, feed, load_time), BRONZE_TABLES[feed])
-    for feed in FEEDS:
-        write(silver.SILVER_BUILDERS[feed](_read(spark, BRONZE_TABLES[feed])), SILVER_TABLES[feed])
+        with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+            counts.extend(pool.map(one, builds))
 
-    write(gold.ref_nationality_region(lookup.select(*LOOKUP.fieldNames())), "gold.ref_nationality_region")
-    ref = _read(spark, "gold.ref_nationality_region")
-    write(
-        gold.dim_races(_read(spark, "silver.races"), _read(spark, "silver.circuits")),
-        "gold.dim_races",
+    write_layer(
+        [
+            (BRONZE_TABLES[feed], lambda feed=feed: bronze.read_bronze(spark, landing_root, feed, load_time))
+            for feed in FEEDS
+        ]
     )
-    write(gold.dim_drivers(_read(spark, "silver.drivers"), ref), "gold.dim_drivers")
-    write(gold.dim_constructors(_read(spark, "silver.constructors"), ref), "gold.dim_constructors")
-    write(
-        gold.fact_results(_read(spark, "silver.results"), _read(spark, "silver.sprints")),
-        "gold.fact_results",
+    write_layer(
+        [
+            (
+                SILVER_TABLES[feed],
+                lambda feed=feed: silver.SILVER_BUILDERS[feed](_read(spark, BRONZE_TABLES[feed])),
+            )
+            for feed in FEEDS
+        ]
+    )
+    write_layer(
+        [
+            (
+                "gold.ref_nationality_region",
+                lambda: gold.ref_nationality_region(lookup.select(*LOOKUP.fieldNames())),
+            ),
+            (
+                "gold.dim_races",
+                lambda: gold.dim_races(_read(spark, "silver.races"), _read(spark, "silver.circuits")),
+            ),
+            (
+                "gold.fact_results",
+                lambda: gold.fact_results(
+                    _read(spark, "silver.results"), _read(spark, "silver.sprints")
+                ),
+            ),
+        ]
+    )
+    ref = _read(spark, "gold.ref_nationality_region")
+    write_layer(
+        [
+            ("gold.dim_drivers", lambda: gold.dim_drivers(_read(spark, "silver.drivers"), ref)),
+            (
+                "gold.dim_constructors",
+                lambda: gold.dim_constructors(_read(spark, "silver.constructors"), ref),
+            ),
+        ]
     )
 
     for view, query in (
@@ -113,7 +155,13 @@ def refresh(
         ("gold.v_constructor_standings", CONSTRUCTOR_STANDINGS_VIEW),
     ):
         sinks.publish_view(spark, view, query)
-        counts.append((view, spark.table(view).count()))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        counts.extend(
+            pool.map(
+                lambda v: (v, spark.table(v).count()),
+                ["gold.v_driver_standings", "gold.v_constructor_standings"],
+            )
+        )
     return counts
 
 
