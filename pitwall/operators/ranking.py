@@ -45,13 +45,23 @@ def rank_within(
         .orderBy(*[F.col(c).desc_nulls_last() for c in order_by_desc])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    # Partition columns keep their names on both sides: a filter on one of
+    # them (a season, say) is then inferred for the histogram side too and
+    # pushed through its window into the scan.
     scores = scores.select(
-        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+        *partition_by,
+        *[F.col(c).alias(f"_score{i}") for i, c in enumerate(order_by_desc)],
         (F.coalesce(F.sum("_rows").over(better), F.lit(0)) + 1).cast("int").alias(rank_col),
     )
+    left, right = df.alias("_rows_"), scores.alias("_ranks_")
     cond = None
-    for i, k in enumerate(keys):
-        plain = not null_groups and i < len(partition_by)
-        term = (df[k] == scores[f"_k{i}"]) if plain else df[k].eqNullSafe(scores[f"_k{i}"])
+    for p in partition_by:
+        lcol, rcol = F.col(f"_rows_.{p}"), F.col(f"_ranks_.{p}")
+        term = lcol.eqNullSafe(rcol) if null_groups else lcol == rcol
         cond = term if cond is None else cond & term
-    return df.join(scores, cond, "inner").select(*df.columns, rank_col)
+    for i, c in enumerate(order_by_desc):
+        term = F.col(f"_rows_.{c}").eqNullSafe(F.col(f"_ranks_._score{i}"))
+        cond = term if cond is None else cond & term
+    return left.join(right, cond, "inner").select(
+        *[F.col(f"_rows_.{c}") for c in df.columns], F.col(f"_ranks_.{rank_col}")
+    )

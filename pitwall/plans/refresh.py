@@ -47,7 +47,7 @@ WITH measures AS (
   FROM summary
   GROUP BY season, total_points, number_of_wins
 ), ranks AS (
-  SELECT season AS r_season, total_points AS r_points, number_of_wins AS r_wins,
+  SELECT season, total_points AS r_points, number_of_wins AS r_wins,
          CAST(coalesce(sum(holders) OVER (
              PARTITION BY season
              ORDER BY total_points DESC NULLS LAST, number_of_wins DESC NULLS LAST
@@ -58,7 +58,7 @@ SELECT s.season, s.{key}, s.{name}, s.nationality, r.standing, s.race_starts,
        s.total_points, s.number_of_wins, s.number_of_podiums
 FROM summary s
 JOIN ranks r
-  ON s.season = r.r_season AND s.total_points <=> r.r_points AND s.number_of_wins <=> r.r_wins
+  ON s.season = r.season AND s.total_points <=> r.r_points AND s.number_of_wins <=> r.r_wins
 """
 
 DRIVER_STANDINGS_VIEW = _STANDINGS_VIEW.format(key="driver_id", name="driver_name", dim="dim_drivers")

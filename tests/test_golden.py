@@ -148,3 +148,26 @@ def test_season_filter_reaches_the_fact_scan(spark, tables_dir):
     plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     assert "EqualTo(season,1998)" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def _pushed(spark, df):
+    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+
+
+def test_season_filter_on_full_standings_reaches_every_results_scan(spark, tables_dir):
+    from pitwall.jobs import core
+
+    pushed = _pushed(spark, core.driver_standings(spark, tables_dir).where("season = 1998"))
+    fact_scans = [p for p in pushed if "IsNotNull(constructorId)" in p]
+    assert fact_scans and all("EqualTo(season,1998)" in p for p in fact_scans)
+
+
+def test_season_filter_on_stored_view_reaches_every_fact_scan(spark, tables_dir):
+    from pitwall.jobs import ingest
+
+    ingest.full_refresh(spark, tables_dir).collect()
+    view = spark.table("gold.v_driver_standings").where("season = 2024")
+    fact_scans = [p for p in _pushed(spark, view) if "season" in p or "IsNotNull(driver_id)" in p]
+    with_season = [p for p in fact_scans if "EqualTo(season,2024)" in p]
+    assert len(with_season) == 2
