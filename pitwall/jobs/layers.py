@@ -65,3 +65,49 @@ class Layers:
     @cached_property
     def constructor_standings(self) -> DataFrame:
         return standings.constructor_standings(self.fact, self.dim_constructors)
+
+
+class CatalogLayers:
+    """The same layers read from the tables and views a refresh wrote.
+
+    Reports take their inputs from these properties exactly as from
+    :class:`Layers`, so a dashboard can run any report over the stored gold
+    tables instead of recomputing them from the feeds.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def bronze(self, feed: str) -> DataFrame:
+        return self.spark.table(f"bronze.{feed}")
+
+    def silver(self, feed: str) -> DataFrame:
+        return self.spark.table(f"silver.{feed}")
+
+    @property
+    def lookup(self) -> DataFrame:
+        return self.spark.table("gold.ref_nationality_region")
+
+    @property
+    def dim_races(self) -> DataFrame:
+        return self.spark.table("gold.dim_races")
+
+    @property
+    def dim_drivers(self) -> DataFrame:
+        return self.spark.table("gold.dim_drivers")
+
+    @property
+    def dim_constructors(self) -> DataFrame:
+        return self.spark.table("gold.dim_constructors")
+
+    @property
+    def fact(self) -> DataFrame:
+        return self.spark.table("gold.fact_results")
+
+    @property
+    def driver_standings(self) -> DataFrame:
+        return self.spark.table("gold.v_driver_standings")
+
+    @property
+    def constructor_standings(self) -> DataFrame:
+        return self.spark.table("gold.v_constructor_standings")

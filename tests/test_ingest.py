@@ -87,3 +87,44 @@ def test_quarantine_reasons(spark, tables_dir):
     for r in q.select("season", "round", "driverId", "constructorId", "reason").collect():
         expected = ",".join(k for k in ["season", "round", "driverId", "constructorId"] if r[k] is None)
         assert r["reason"] == expected
+
+
+def test_reports_over_stored_tables_equal_reports_over_feeds(spark, tables_dir):
+    from pitwall.jobs.layers import CatalogLayers, Layers
+    from pitwall.plans import reports
+
+    ingest.full_refresh(spark, tables_dir).collect()
+    stored, fresh = CatalogLayers(spark), Layers(spark, tables_dir)
+    assert spark_rows(reports.career_history(stored.driver_standings)) == spark_rows(
+        reports.career_history(fresh.driver_standings)
+    )
+    assert spark_rows(reports.teammate_head_to_head(stored.fact)) == spark_rows(
+        reports.teammate_head_to_head(fresh.fact)
+    )
+    assert spark_rows(reports.wins_by_circuit(stored.fact, stored.dim_races)) == spark_rows(
+        reports.wins_by_circuit(fresh.fact, fresh.dim_races)
+    )
+
+
+def test_rows_per_season_is_ordered_by_feed_then_season_nulls_first(spark):
+    from pitwall.plans.quality import rows_per_season
+
+    results = spark.createDataFrame([(2001,), (None,), (1999,), (2001,)], "season int")
+    sprints = spark.createDataFrame([(2022,), (2021,)], "season int")
+    got = [(r["feed"], r["season"], r["rows"]) for r in rows_per_season(results, sprints).collect()]
+    assert got == [
+        ("results", None, 1),
+        ("results", 1999, 1),
+        ("results", 2001, 2),
+        ("sprints", 2021, 1),
+        ("sprints", 2022, 1),
+    ]
+
+
+def test_create_only_write_refuses_an_existing_table(spark, tmp_path):
+    from pitwall.sources import sinks
+
+    df = spark.createDataFrame([(1,)], "x int")
+    sinks.write_create_only(df, "gold.create_once", str(tmp_path))
+    with pytest.raises(Exception, match="TABLE_OR_VIEW_ALREADY_EXISTS|already exists"):
+        sinks.write_create_only(df, "gold.create_once", str(tmp_path))
