@@ -128,3 +128,29 @@ def test_create_only_write_refuses_an_existing_table(spark, tmp_path):
     sinks.write_create_only(df, "gold.create_once", str(tmp_path))
     with pytest.raises(Exception, match="TABLE_OR_VIEW_ALREADY_EXISTS|already exists"):
         sinks.write_create_only(df, "gold.create_once", str(tmp_path))
+
+
+def test_both_per_file_landing_paths_write_the_same_files(spark, tables_dir, tmp_path):
+    from pitwall.plans import bronze
+    from pitwall.sources import landing
+
+    table = FeedTables(spark, tables_dir).table("results").where("season < 1960")
+    direct, moved = str(tmp_path / "direct"), str(tmp_path / "moved")
+    landing.land_results(table, direct)
+    lines = table.select(
+        "file_name",
+        F.to_json(F.struct(*[c for c in table.columns if c not in ("file_name", "file_time")])).alias("value"),
+        F.monotonically_increasing_id().alias("_order"),
+        F.unix_millis("file_time").alias("_ms"),
+    )
+    landing._write_and_move(lines, moved, "results")
+    a = bronze.read_bronze(spark, direct, "results").drop(*LINEAGE)
+    b = bronze.read_bronze(spark, moved, "results").drop(*LINEAGE)
+    assert spark_rows(a) == spark_rows(b) == spark_rows(feed_rows(table, "results"))
+    names = sorted(p.relative_to(direct).as_posix() for p in (tmp_path / "direct").rglob("*.json"))
+    assert names == sorted(p.relative_to(moved).as_posix() for p in (tmp_path / "moved").rglob("*.json"))
+    # Each file carries its arrival time as modification time.
+    times = {r["file_name"]: r["t"] for r in table.groupBy("file_name").agg(F.unix_millis(F.max("file_time")).alias("t")).collect()}
+    for name in names:
+        assert abs(os.path.getmtime(os.path.join(moved, name)) * 1000 - times[name]) < 1000
+        assert abs(os.path.getmtime(os.path.join(direct, name)) * 1000 - times[name]) < 1000
