@@ -134,6 +134,16 @@ def race_classification(
     )
 
 
+def driver_rivalry(
+    spark: SparkSession, tables_dir: str, driver_a: str | None = None, driver_b: str | None = None
+) -> DataFrame:
+    """Two drivers' head-to-head per season; by default the two with the most race wins."""
+    fact = Layers(spark, tables_dir).fact
+    if driver_a is None or driver_b is None:
+        driver_a, driver_b = reports.top_winners(fact, 2)
+    return reports.driver_rivalry(fact, driver_a, driver_b)
+
+
 def wins_by_circuit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Race wins per circuit and driver across all seasons."""
     layers = Layers(spark, tables_dir)

@@ -577,3 +577,54 @@ def preview_rows(fact: DataFrame, n: int = 20) -> DataFrame:
         "driver_id",
         "constructor_id",
     ).limit(n)
+
+
+def top_winners(fact: DataFrame, n: int = 2) -> list[str]:
+    """The ``n`` drivers with the most race wins (ties by driver id)."""
+    wins = (
+        _races(fact)
+        .where(F.col("is_win"))
+        .groupBy("driver_id")
+        .agg(F.count(F.lit(1)).alias("wins"))
+        .orderBy(F.col("wins").desc(), "driver_id")
+        .limit(n)
+    )
+    return [r["driver_id"] for r in wins.collect()]
+
+
+def driver_rivalry(fact: DataFrame, driver_a: str, driver_b: str) -> DataFrame:
+    """Head-to-head of two drivers per season, over the races both entered.
+
+    Each driver's race is first reduced to its best place and its points
+    (a driver may enter one race for two teams); the two drivers are then
+    set side by side per race with conditional aggregates, so no entries are
+    paired with each other.
+    """
+    pair = _races(fact).where(F.col("driver_id").isin(driver_a, driver_b))
+    per_race = pair.groupBy("season", "round", "driver_id").agg(
+        F.min("finish_position").alias("_place"),
+        F.sum(_points()).alias("_points"),
+    )
+
+    def of(driver: str, col: str) -> F.Column:
+        return F.max(F.when(F.col("driver_id") == driver, F.col(col)))
+
+    races = per_race.groupBy("season", "round").agg(
+        F.count(F.lit(1)).alias("_drivers"),
+        of(driver_a, "_place").alias("a_place"),
+        of(driver_b, "_place").alias("b_place"),
+        of(driver_a, "_points").alias("a_points"),
+        of(driver_b, "_points").alias("b_points"),
+    )
+    together = races.where(F.col("_drivers") == 2)
+    a_ahead = F.col("a_place") < F.col("b_place")
+    b_ahead = F.col("b_place") < F.col("a_place")
+    return together.groupBy("season").agg(
+        F.lit(driver_a).alias("driver_a"),
+        F.lit(driver_b).alias("driver_b"),
+        F.count(F.lit(1)).alias("races_together"),
+        F.count_if(a_ahead).alias("a_ahead"),
+        F.count_if(b_ahead).alias("b_ahead"),
+        F.sum("a_points").alias("a_points"),
+        F.sum("b_points").alias("b_points"),
+    )
