@@ -150,6 +150,12 @@ def wins_by_circuit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.wins_by_circuit(layers.fact, layers.dim_races)
 
 
+def circuit_winners_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most successful drivers and teams at each circuit per decade."""
+    layers = Layers(spark, tables_dir)
+    return reports.circuit_winners_by_decade(layers.fact, layers.dim_races)
+
+
 def circuit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often and over which seasons each circuit hosted a race."""
     return reports.circuit_history(Layers(spark, tables_dir).dim_races)

@@ -628,3 +628,31 @@ def driver_rivalry(fact: DataFrame, driver_a: str, driver_b: str) -> DataFrame:
         F.sum("a_points").alias("a_points"),
         F.sum("b_points").alias("b_points"),
     )
+
+
+def circuit_winners_by_decade(fact: DataFrame, dim_races: DataFrame) -> DataFrame:
+    """The drivers and teams with the most race wins at each circuit per decade.
+
+    Wins are matched to circuits as in :func:`wins_by_circuit` and counted
+    per (circuit, decade, winner); the leaders of each circuit and decade
+    (ties included) are read from a win-count rank.
+    """
+    wins = _races(fact).where(F.col("is_win")).select("driver_id", "constructor_id", "season", "round")
+    venues = dim_races.select(
+        season_number("season").alias("_season"), F.col("round").alias("_round"), "circuit_name"
+    )
+    joined = wins.join(
+        venues, (wins["season"] == venues["_season"]) & (wins["round"] == venues["_round"])
+    ).withColumn("decade", (F.floor(F.col("season") / 10) * 10).cast("int"))
+    frames = []
+    for entity, key in (("driver", "driver_id"), ("constructor", "constructor_id")):
+        counts = joined.groupBy("circuit_name", "decade", F.col(key).alias("id")).agg(
+            F.count(F.lit(1)).alias("wins")
+        )
+        ranked = rank_within(counts, ["circuit_name", "decade"], ["wins"], "_rank")
+        frames.append(
+            ranked.where(F.col("_rank") == 1).select(
+                "circuit_name", "decade", F.lit(entity).alias("entity"), "id", "wins"
+            )
+        )
+    return frames[0].unionByName(frames[1])
