@@ -1,0 +1 @@
+"""Generic DataFrame operators: keys, joins and ranking."""

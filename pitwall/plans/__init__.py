@@ -1,0 +1 @@
+"""The lakehouse layers, reports, audits, approximations and the refresh."""

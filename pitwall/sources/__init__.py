@@ -1,0 +1 @@
+"""Feed schemas, readers, landing writers and table/view sinks."""
