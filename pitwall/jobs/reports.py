@@ -62,6 +62,11 @@ def constructor_standings_by_round(spark: SparkSession, tables_dir: str) -> Data
     return reports.standings_by_round(Layers(spark, tables_dir).fact, "constructor_id")
 
 
+def points_leader_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the championship lead changed hands in each season."""
+    return reports.points_leader_changes(Layers(spark, tables_dir).fact)
+
+
 def team_lineups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drivers of each team per season."""
     return reports.team_lineups(Layers(spark, tables_dir).fact)

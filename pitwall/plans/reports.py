@@ -656,3 +656,50 @@ def circuit_winners_by_decade(fact: DataFrame, dim_races: DataFrame) -> DataFram
             )
         )
     return frames[0].unionByName(frames[1])
+
+
+def points_leader_changes(fact: DataFrame) -> DataFrame:
+    """How often the championship lead changed hands in each season.
+
+    After every round the leaders are the drivers with the greatest season
+    total so far, counting drivers who skipped that round at their last
+    total. Each driver's total holds from one entered round to the next, so
+    those spans are spread over the season's rounds (at most the number of
+    rounds per driver and season, never pairs of drivers). Each round's set
+    of leaders is compared with the previous round's through an XOR of
+    hashes of its members, so no set is ever collected.
+    """
+    progress = standings_by_round(fact).select("season", "round", "driver_id", "cum_points")
+    season_rounds = fact.select("season", "round").distinct()
+    last_round = season_rounds.groupBy("season").agg(F.max("round").alias("_last"))
+    nxt = Window.partitionBy("season", "driver_id").orderBy("round")
+    bounded = progress.join(last_round, "season").select(
+        "season",
+        "driver_id",
+        "cum_points",
+        "round",
+        F.coalesce(F.lead("round").over(nxt) - 1, F.col("_last")).alias("_until"),
+    )
+    spans = bounded.select(
+        "season",
+        "driver_id",
+        "cum_points",
+        F.explode(F.sequence(F.col("round"), F.col("_until"))).alias("round"),
+    )
+    held = spans.join(season_rounds, ["season", "round"], "left_semi")
+    ranked = rank_within(held, ["season", "round"], ["cum_points"], "_rank", null_groups=False)
+    leaders = ranked.where(F.col("_rank") == 1)
+    per_round = leaders.groupBy("season", "round").agg(
+        F.bit_xor(F.xxhash64("driver_id")).alias("_set"),
+        F.count(F.lit(1)).alias("_size"),
+    )
+    by_round = Window.partitionBy("season").orderBy("round")
+    changed = (F.col("_set") != F.lag("_set").over(by_round)) | (
+        F.col("_size") != F.lag("_size").over(by_round)
+    )
+    changes = per_round.select("season", "round", changed.alias("_changed")).groupBy("season").agg(
+        F.count(F.lit(1)).alias("rounds"),
+        F.count_if(F.col("_changed")).alias("leader_changes"),
+    )
+    distinct_leaders = leaders.groupBy("season").agg(F.count_distinct("driver_id").alias("leaders"))
+    return changes.join(distinct_leaders, "season").select("season", "rounds", "leader_changes", "leaders")
