@@ -72,6 +72,11 @@ def team_lineups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.team_lineups(Layers(spark, tables_dir).fact)
 
 
+def team_points_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team's season points split among its drivers."""
+    return reports.team_points_split(Layers(spark, tables_dir).fact)
+
+
 def season_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One overview row per season."""
     return reports.season_summary(Layers(spark, tables_dir).fact)

@@ -703,3 +703,26 @@ def points_leader_changes(fact: DataFrame) -> DataFrame:
     )
     distinct_leaders = leaders.groupBy("season").agg(F.count_distinct("driver_id").alias("leaders"))
     return changes.join(distinct_leaders, "season").select("season", "rounds", "leader_changes", "leaders")
+
+
+def team_points_split(fact: DataFrame) -> DataFrame:
+    """Each team's season points split among its drivers, with each driver's share.
+
+    Points are summed per (season, team, driver) and per (season, team) by
+    grouped aggregates and joined back, so a team holding many entries is
+    combined map-side rather than windowed in one task.
+    """
+    per_driver = fact.groupBy("season", "constructor_id", "driver_id").agg(
+        F.sum(_points()).alias("points")
+    )
+    per_team = per_driver.groupBy("season", "constructor_id").agg(
+        F.sum("points").alias("team_points")
+    )
+    return per_driver.join(per_team, ["season", "constructor_id"]).select(
+        "season",
+        "constructor_id",
+        "driver_id",
+        "points",
+        "team_points",
+        F.when(F.col("team_points") != 0, F.col("points") / F.col("team_points")).alias("share"),
+    )
