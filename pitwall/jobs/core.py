@@ -7,6 +7,8 @@ returns the DataFrame of one table or view; writing is left to the caller
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.jobs.layers import Layers
@@ -14,6 +16,8 @@ from pitwall.plans import standings
 
 # The season a dashboard opens on when none is chosen.
 DEFAULT_SEASON = 2024
+# The date a historical standings page opens on when none is chosen.
+DEFAULT_AS_OF = date(2024, 7, 1)
 
 
 def silver_circuits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,3 +103,12 @@ def constructor_standings_for_season(
     return standings.constructor_standings(
         standings.season_facts(layers.fact, season), layers.dim_constructors
     )
+
+
+def standings_as_of_date(
+    spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Driver standings of the season in progress on ``as_of``, from races run by then."""
+    layers = Layers(spark, tables_dir)
+    facts = standings.facts_as_of(layers.fact, layers.silver("races"), as_of)
+    return standings.driver_standings(facts, layers.dim_drivers)

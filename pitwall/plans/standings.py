@@ -11,9 +11,12 @@ in the lookup doubles that entity's measures exactly as a plain join would.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.functions import season_number
 from pitwall.operators.ranking import rank_within
 
 DRIVER_COLUMNS = [
@@ -79,3 +82,24 @@ def season_facts(fact: DataFrame, season: int) -> DataFrame:
     with the filter pushed into the fact scan on every branch of the plan.
     """
     return fact.where(F.col("season") == F.lit(season))
+
+
+def facts_as_of(fact: DataFrame, races: DataFrame, as_of: date) -> DataFrame:
+    """Facts of ``as_of``'s season from races dated on or before ``as_of``.
+
+    ``races`` is the cleaned calendar (text seasons, one row per text key);
+    it is reduced to one date per (season, round) so that no fact is counted
+    twice, and races without a date are left out. The calendar is small and
+    fixed in size, so the semi-join is broadcast by adaptive execution.
+    """
+    dated = (
+        races.select(
+            season_number("season").alias("season"), "round", F.col("date").alias("_date")
+        )
+        .where(F.col("season") == F.lit(as_of.year))
+        .groupBy("season", "round")
+        .agg(F.min("_date").alias("_date"))
+        .where(F.col("_date") <= F.lit(as_of))
+        .select("season", "round")
+    )
+    return season_facts(fact, as_of.year).join(dated, ["season", "round"], "left_semi")

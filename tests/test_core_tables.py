@@ -19,6 +19,7 @@ CORE = [
     "constructor_standings",
     "driver_standings_for_season",
     "constructor_standings_for_season",
+    "standings_as_of_date",
 ]
 
 
