@@ -104,3 +104,20 @@ def test_dedupe_of_a_hot_key_is_partially_aggregated(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "partial_min" in plan
     assert out.where("key = 'hot'").collect()[0]["v"] == 0
+
+
+def test_strict_json_fails_on_a_wrongly_typed_field(spark):
+    folder = tempfile.mkdtemp()
+    # A quoted number in an integer field, made up for the test.
+    path = _write(folder, "t.json", '{"a": "ok", "b": 1}\n{"a": "bad", "b": "7"}\n')
+    with pytest.raises(Exception):
+        readers.read_json_strict(spark, path, SCHEMA).collect()
+
+
+def test_permissive_json_keeps_the_other_fields_of_a_wrongly_typed_record(spark):
+    folder = tempfile.mkdtemp()
+    # A quoted number in an integer field, made up for the test.
+    path = _write(folder, "p.json", '{"a": "kept", "b": "7"}\n')
+    schema = T.StructType(list(SCHEMA.fields) + [T.StructField("_corrupt_record", T.StringType())])
+    row = readers.read_json_permissive(spark, path, schema).collect()[0]
+    assert row["a"] == "kept" and row["b"] is None and row["_corrupt_record"] is not None
