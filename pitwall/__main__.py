@@ -36,6 +36,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run one command and return its exit status."""
     parser = argparse.ArgumentParser(prog="pitwall")
     parser.add_argument("--checkpoint-dir", help="shared working folder, if the session has none")
     sub = parser.add_subparsers(dest="command", required=True)

@@ -16,10 +16,12 @@ HERE = Path(__file__).parent
 
 @cache
 def source(name: str) -> str:
+    """The text of ``<name>.sql``."""
     return (HERE / f"{name}.sql").read_text()
 
 
 def requires(name: str) -> list[str]:
+    """The relations ``<name>.sql`` reads besides the feed tables."""
     first = source(name).splitlines()[0]
     if first.startswith("-- requires:"):
         return [r.strip() for r in first.split(":", 1)[1].split(",") if r.strip()]
@@ -54,4 +56,5 @@ def compose(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of all relations with reference SQL."""
     return sorted(p.stem for p in HERE.glob("*.sql"))

@@ -18,6 +18,7 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str) -> None
 
 
 def table_path(warehouse: str, name: str) -> str:
+    """The data folder of table ``layer.table`` below the warehouse root."""
     namespace, table = name.split(".")
     return f"{warehouse.rstrip('/')}/{namespace}/{table}"
 
