@@ -1,16 +1,17 @@
 """Token counts and token pieces of whole texts, by a public tokenizer's file.
 
-Texts are cut into chunks of white space and the word after it. The byte-level
-and word tokenizers never form a token across such a boundary, so encoding the
-chunks gives the ids of the whole text. A chunk that recurs is encoded once per
-worker, and a very long text never reaches the tokenizer in one call.
+Long texts are cut where white space follows a word. Byte-level and word
+tokenizers never form a token across such a boundary, so the parts have the ids of
+the whole text, and no text reaches a tokenizer in one very large call.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from functools import lru_cache, partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -20,35 +21,78 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.texts import per_text
 
-# The file separators 1C-1F are white space to Python alone, so they count as part of a word here.
-_CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-#: Chunks whose ids a worker remembers; it starts anew beyond that.
-REMEMBERED = 400_000
+#: Texts are cut at the first safe boundary after this many characters.
+PART = 50_000
+# Some separators are white space to one library and not to another, so none of them ends a word here.
+_BOUNDARY = re.compile(r"[^\s\x1c-\x1f](?=[ \n])")
+#: How byte-level tokenizers split a text into words before merging.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def parts_of(text: str) -> list[str]:
+    """A text cut at safe boundaries into parts of about PART characters; a longer run without one stays whole."""
+    cuts = [0]
+    while (found := _BOUNDARY.search(text, cuts[-1] + PART)) is not None:
+        cuts.append(found.end())
+    return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
+
+
+def _merge_ranks(settings: dict) -> dict[bytes, int] | None:
+    """The bytes of each token with its id, if the file is a plain byte-level one whose ids follow its merges."""
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    plain = model["type"] == "BPE" and splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter.get("add_prefix_space")
+    if not plain or settings["normalizer"]:
+        return None
+    merges = [merge if isinstance(merge, str) else " ".join(merge) for merge in model["merges"]]
+    if any(model["vocab"].get(merge.replace(" ", "")) != 256 + at for at, merge in enumerate(merges)):
+        return None
+    # Printable characters stand for their own byte, those from 256 on for the others in order.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    byte_of = {chr(byte): byte for byte in printable} | {chr(256 + at): byte for at, byte in enumerate(others)}
+    special = {token["content"] for token in settings["added_tokens"]}
+    return {bytes(byte_of[c] for c in token): number for token, number in model["vocab"].items() if token not in special}
 
 
 class JsonEncoder:
-    """Ids by the ``tokenizers`` library, special strings in texts handled as is its default."""
+    """Ids as the ``tokenizers`` library gives them, special strings in texts handled as is its default.
+
+    For plain byte-level files, ``tiktoken`` applies the same merges several times
+    faster. It gets the texts on which both surely agree: those of Latin characters
+    without a special string.
+    """
 
     def __init__(self, content: bytes):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(content.decode())
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text, as bytes; null counts as empty."""
-        chunks = [_CHUNK.findall(text or "") for text in texts]
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        new = list({chunk for found in chunks for chunk in found} - self._known.keys())
-        for at in range(0, len(new), 50_000):
-            part = new[at : at + 50_000]
-            encoded = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self._known.update(zip(part, (np.array(e.ids, "<u4").tobytes() for e in encoded)))
-        return [b"".join(map(self._known.__getitem__, found)) for found in chunks]
+        settings = json.loads(content)
+        self._special = [token["content"] for token in settings["added_tokens"]]
+        ranks = _merge_ranks(settings)
+        self._fast = ranks and Encoding("merges", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def _is_latin(self, text: str) -> bool:
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return False
+        return not any(special in text for special in self._special)
+
+    def encode(self, texts: list[str | None]) -> list[list[int]]:
+        """The ids of each text; null counts as empty."""
+        found = []
+        for text in texts:
+            parts = parts_of(text or "")
+            if self._fast and self._is_latin(text or ""):
+                ids = [self._fast.encode_ordinary(part) for part in parts]
+            else:
+                ids = [encoded.ids for encoded in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+            found.append(ids[0] if len(ids) == 1 else [*chain.from_iterable(ids)])
+        return found
 
 
 class PieceEncoder:
@@ -59,9 +103,8 @@ class PieceEncoder:
 
         self._processor = SentencePieceProcessor(model_proto=content)
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        encoded = self._processor.encode([text or "" for text in texts], num_threads=1)
-        return [np.array(ids, "<u4").tobytes() for ids in encoded]
+    def encode(self, texts: list[str | None]) -> list[list[int]]:
+        return self._processor.encode([text or "" for text in texts], num_threads=1)
 
 
 @lru_cache(maxsize=2)
@@ -70,7 +113,7 @@ def _encoder(suffix: str, content: bytes) -> JsonEncoder | PieceEncoder:
 
 
 def _lengths(suffix: str, content: bytes, texts: list[str | None]) -> pa.Array:
-    return pa.array([len(ids) // 4 for ids in _encoder(suffix, content).encode(texts)], pa.int64())
+    return pa.array([len(ids) for ids in _encoder(suffix, content).encode(texts)], pa.int64())
 
 
 def token_count(text: Column | str, tokenizer: str) -> Column:
@@ -84,16 +127,15 @@ def token_count(text: Column | str, tokenizer: str) -> Column:
 
 
 def _cut(suffix: str, content: bytes, capacity: int, end_id: int, texts: list[str | None]) -> pa.Array:
-    end = np.array([end_id], "<u4").tobytes()
     piece, start, length, parts, offsets = [], [], [], [], [0]
     for ids in _encoder(suffix, content).encode(texts):
-        ids += end
-        total = len(ids) // 4
+        ids = np.array([*ids, end_id], "<u4")
+        total = len(ids)
         cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
         piece += range(len(cuts) - 1)
         start += cuts[:-1]
         length += [b - a for a, b in zip(cuts, cuts[1:])]
-        parts += [ids[4 * a : 4 * b] for a, b in zip(cuts, cuts[1:])]
+        parts += [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
         offsets.append(len(parts))
     columns = [pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(parts, pa.binary())]
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(columns, ["piece", "start", "length", "ids"]))
