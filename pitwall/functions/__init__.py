@@ -7,6 +7,7 @@ from pitwall.functions.columns import (
     join_name,
     key_text,
     season_number,
+    sum_points,
     title_case,
 )
 
@@ -17,5 +18,6 @@ __all__ = [
     "join_name",
     "key_text",
     "season_number",
+    "sum_points",
     "title_case",
 ]

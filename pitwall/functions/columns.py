@@ -44,6 +44,15 @@ def flag_points(points: str | Column) -> Column:
     return _col(points) > F.lit(0)
 
 
+def sum_points(points: str | Column) -> Column:
+    """Sum of points as a double that doesn't depend on the order of the rows.
+
+    Doubles added in another order can differ in the last digit, which would
+    part equal scores; the sum is therefore taken in decimals.
+    """
+    return F.sum(_col(points).cast("double").cast("decimal(28,12)")).cast("double")
+
+
 def season_number(season: str | Column) -> Column:
     """Read a text season as an integer, ignoring surrounding blanks.
 

@@ -1,18 +1,24 @@
 """Jobs for the silver and gold tables and the standings views.
 
-Each job takes a Spark session and the folder holding the feed tables and
-returns the DataFrame of one table or view; writing is left to the caller
-(see :mod:`pitwall.jobs.ingest` for the full refresh that writes them all).
+Each job takes a Spark session and the folder holding the feed tables, writes
+one table or publishes one view in the session's catalog, and returns it. The
+full refresh in :mod:`pitwall.jobs.ingest` writes them all.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall.jobs.layers import Layers
 from pitwall.plans import standings
+from pitwall.plans.refresh import CONSTRUCTOR_STANDINGS_VIEW, DRIVER_STANDINGS_VIEW
+from pitwall.plans.silver import SILVER_BUILDERS
+from pitwall.session import work_dir
+from pitwall.sources import sinks
+from pitwall.sources.tables import FeedTables, bronze_from_table
 
 # The season a dashboard opens on when none is chosen.
 DEFAULT_SEASON = 2024
@@ -20,69 +26,93 @@ DEFAULT_SEASON = 2024
 DEFAULT_AS_OF = date(2024, 7, 1)
 
 
+def _table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as table ``name``, replacing it, and return the table."""
+    spark = df.sparkSession
+    sinks.write_overwrite(df, name, work_dir(spark, "tables"))
+    return spark.table(name)
+
+
+def _silver_table(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+    """Write ``silver.<feed>``; its property ``rows_removed`` tells how many bronze rows cleaning left out."""
+    loaded = Observation(f"bronze_{feed}")
+    tables = FeedTables(spark, tables_dir)
+    bronze = bronze_from_table(tables.table(feed), feed, source_prefix=f"{tables_dir.rstrip('/')}/")
+    bronze = bronze.observe(loaded, F.count(F.lit(1)).alias("rows"))
+    kept = sinks.write_overwrite(SILVER_BUILDERS[feed](bronze), f"silver.{feed}", work_dir(spark, "tables"))
+    spark.sql(f"ALTER TABLE silver.{feed} SET TBLPROPERTIES ('rows_removed' = '{loaded.get['rows'] - kept}')")
+    return spark.table(f"silver.{feed}")
+
+
 def silver_circuits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Circuits cleaned: renamed, id required, one row per id, names title-cased."""
-    return Layers(spark, tables_dir).silver("circuits")
+    return _silver_table(spark, tables_dir, "circuits")
 
 
 def silver_races(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Races cleaned: one row per (season, round), race names title-cased."""
-    return Layers(spark, tables_dir).silver("races")
+    return _silver_table(spark, tables_dir, "races")
 
 
 def silver_constructors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Constructors cleaned: one row per id, nationality title-cased."""
-    return Layers(spark, tables_dir).silver("constructors")
+    return _silver_table(spark, tables_dir, "constructors")
 
 
 def silver_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drivers cleaned: display name built, one row per id."""
-    return Layers(spark, tables_dir).silver("drivers")
+    return _silver_table(spark, tables_dir, "drivers")
 
 
 def silver_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Results cleaned: NULL key parts removed, one row per result key."""
-    return Layers(spark, tables_dir).silver("results")
+    return _silver_table(spark, tables_dir, "results")
 
 
 def silver_sprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sprints cleaned like results, without status."""
-    return Layers(spark, tables_dir).silver("sprints")
+    return _silver_table(spark, tables_dir, "sprints")
 
 
 def ref_nationality_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nationality-to-region lookup as given."""
-    return Layers(spark, tables_dir).lookup
+    return _table(Layers(spark, tables_dir).lookup, "gold.ref_nationality_region")
 
 
 def dim_races(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Races with their circuit's name, locality and country."""
-    return Layers(spark, tables_dir).dim_races
+    return _table(Layers(spark, tables_dir).dim_races, "gold.dim_races")
 
 
 def dim_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drivers with the region of their nationality."""
-    return Layers(spark, tables_dir).dim_drivers
+    return _table(Layers(spark, tables_dir).dim_drivers, "gold.dim_drivers")
 
 
 def dim_constructors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Constructors with the region of their nationality."""
-    return Layers(spark, tables_dir).dim_constructors
+    return _table(Layers(spark, tables_dir).dim_constructors, "gold.dim_constructors")
 
 
 def fact_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Race and sprint entries stacked, tagged and flagged."""
-    return Layers(spark, tables_dir).fact
+    return _table(Layers(spark, tables_dir).fact, "gold.fact_results")
 
 
 def driver_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Season driver standings, ranked by points then wins."""
-    return Layers(spark, tables_dir).driver_standings
+    """Season driver standings, ranked by points then wins, as the view over the gold tables gives them."""
+    fact_results(spark, tables_dir)
+    dim_drivers(spark, tables_dir)
+    sinks.publish_view(spark, "gold.v_driver_standings", DRIVER_STANDINGS_VIEW)
+    return spark.table("gold.v_driver_standings")
 
 
 def constructor_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Season constructor standings, ranked by points then wins."""
-    return Layers(spark, tables_dir).constructor_standings
+    """Season constructor standings, ranked by points then wins, as the view over the gold tables gives them."""
+    fact_results(spark, tables_dir)
+    dim_constructors(spark, tables_dir)
+    sinks.publish_view(spark, "gold.v_constructor_standings", CONSTRUCTOR_STANDINGS_VIEW)
+    return spark.table("gold.v_constructor_standings")
 
 
 def driver_standings_for_season(
@@ -110,5 +140,5 @@ def standings_as_of_date(
 ) -> DataFrame:
     """Driver standings of the season in progress on ``as_of``, from races run by then."""
     layers = Layers(spark, tables_dir)
-    facts = standings.facts_as_of(layers.fact, layers.silver("races"), as_of)
+    facts = standings.facts_as_of(layers.fact, layers.bronze("races"), as_of)
     return standings.driver_standings(facts, layers.dim_drivers)

@@ -147,10 +147,16 @@ def race_classification(
 def driver_rivalry(
     spark: SparkSession, tables_dir: str, driver_a: str | None = None, driver_b: str | None = None
 ) -> DataFrame:
-    """Two drivers' head-to-head per season; by default the two with the most race wins."""
+    """Two drivers' head-to-head per season.
+
+    A driver not given is the one with the most race wins among the others.
+    Without two such drivers the result is empty.
+    """
     fact = Layers(spark, tables_dir).fact
     if driver_a is None or driver_b is None:
-        driver_a, driver_b = reports.top_winners(fact, 2)
+        others = iter([d for d in reports.top_winners(fact, 3) if d not in (driver_a, driver_b)])
+        driver_a = driver_a or next(others, "")
+        driver_b = driver_b or next(others, "")
     return reports.driver_rivalry(fact, driver_a, driver_b)
 
 

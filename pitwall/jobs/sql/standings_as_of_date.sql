@@ -1,4 +1,4 @@
--- requires: fact_results, dim_drivers, silver_races
+-- requires: fact_results, dim_drivers
 SELECT season, driver_id, driver_name, nationality,
        CAST(rank() OVER (PARTITION BY season
                          ORDER BY total_points DESC NULLS LAST, number_of_wins DESC NULLS LAST) AS INTEGER) AS standing,
@@ -11,9 +11,9 @@ FROM (
          CAST(count(*) FILTER (WHERE f.is_podium) AS BIGINT) AS number_of_podiums
   FROM fact_results f JOIN dim_drivers d ON f.driver_id = d.driver_id
   WHERE f.season = 2024 AND (f.season, f.round) IN (
-    SELECT TRY_CAST(trim(season) AS INTEGER), round FROM silver_races
+    SELECT TRY_CAST(trim(season) AS INTEGER), round FROM races
     WHERE TRY_CAST(trim(season) AS INTEGER) = 2024
-    GROUP BY 1, 2 HAVING min(date) <= DATE '2024-07-01'
+    GROUP BY 1, 2 HAVING max(date) <= DATE '2024-07-01'
   )
   GROUP BY f.season, d.driver_id, d.driver_name, d.nationality
 ) s

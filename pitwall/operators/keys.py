@@ -56,13 +56,18 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: OrderSpec = ())
     Rows with NULL key parts form groups of their own, NULL matching NULL.
     Columns keep their order and types.
     """
-    cols = df.columns
-    payload = [F.col(c) for c in cols if c not in keys]
-    ordered = F.struct(*_sort_parts(df, order_by), F.struct(*payload).alias("_row"))
+    # Columns that order the survivors are read back from their ordering fields,
+    # so that each column is shuffled once.
+    kept = {c: F.col(c) for c in keys}
+    for i, (expr, ascending) in enumerate(order_by):
+        if isinstance(expr, str) and expr not in kept:
+            value = F.col(f"_best._v{i}")
+            kept[expr] = value if ascending else -value
+    others = [c for c in df.columns if c not in kept]
+    ordered = F.struct(*_sort_parts(df, order_by), *[F.col(c).alias(f"_c{i}") for i, c in enumerate(others)])
+    kept |= {c: F.col(f"_best._c{i}") for i, c in enumerate(others)}
     best = df.groupBy(*keys).agg(F.min(ordered).alias("_best"))
-    return best.select(
-        *[F.col(c) if c in keys else F.col(f"_best._row.{c}").alias(c) for c in cols]
-    )
+    return best.select(*[kept[c].alias(c) for c in df.columns])
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

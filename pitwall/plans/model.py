@@ -43,7 +43,10 @@ def finish_features(fact: DataFrame) -> DataFrame:
         .orderBy("season", "round")
         .rowsBetween(-FORM_RACES, -1)
     )
-    with_form = races.withColumn("driver_form", F.avg("finish_position").over(form))
+    # One row per driver and race, so that a second entry of the same race doesn't see the first.
+    per_race = races.groupBy("driver_id", "season", "round").agg(F.avg("finish_position").alias("_place"))
+    forms = per_race.select("driver_id", "season", "round", F.avg("_place").over(form).alias("driver_form"))
+    with_form = races.join(forms, ["driver_id", "season", "round"])
     return with_form.join(team_prev, ["constructor_id", "season"], "left").select(
         "season",
         "round",

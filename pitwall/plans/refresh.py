@@ -26,7 +26,7 @@ from pitwall.sources.schemas import FEEDS, LOOKUP
 _STANDINGS_VIEW = """
 WITH measures AS (
   SELECT season, {key}, count(1) AS race_starts,
-         sum(CAST(points AS DOUBLE)) AS total_points,
+         CAST(sum(CAST(CAST(points AS DOUBLE) AS DECIMAL(28, 12))) AS DOUBLE) AS total_points,
          count_if(is_win) AS number_of_wins,
          count_if(is_podium) AS number_of_podiums
   FROM gold.fact_results

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions import season_number
+from pitwall.functions import season_number, sum_points
 from pitwall.operators.ranking import rank_within
 
 RACE = "RACE"
@@ -150,7 +150,7 @@ def standings_by_round(fact: DataFrame, entity: str = "driver_id") -> DataFrame:
     ``entity`` is ``driver_id`` or ``constructor_id``.
     """
     per_round = fact.groupBy("season", "round", entity).agg(
-        F.sum(_points()).alias("_points"),
+        sum_points("points").alias("_points"),
         F.count_if(F.col("is_win")).alias("_wins"),
     )
     w = (
@@ -162,7 +162,7 @@ def standings_by_round(fact: DataFrame, entity: str = "driver_id") -> DataFrame:
         "season",
         "round",
         entity,
-        F.sum("_points").over(w).alias("cum_points"),
+        F.sum(F.col("_points").cast("decimal(28,12)")).over(w).cast("double").alias("cum_points"),
         F.sum("_wins").over(w).alias("cum_wins"),
     )
     return rank_within(
@@ -180,7 +180,7 @@ def team_lineups(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("starts"),
         F.min("round").alias("first_round"),
         F.max("round").alias("last_round"),
-        F.sum(_points()).alias("points"),
+        sum_points("points").alias("points"),
     )
 
 
@@ -194,7 +194,7 @@ def season_summary(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("entries"),
         F.count_distinct("driver_id").alias("drivers"),
         F.count_distinct("constructor_id").alias("constructors"),
-        F.sum(_points()).alias("total_points"),
+        sum_points("points").alias("total_points"),
     )
 
 
@@ -385,7 +385,7 @@ def region_standings(fact: DataFrame, dim_drivers: DataFrame) -> DataFrame:
     """
     per_driver = fact.groupBy("season", "driver_id").agg(
         F.count(F.lit(1)).alias("_entries"),
-        F.sum(_points()).alias("_points"),
+        sum_points("points").alias("_points"),
         F.count_if(F.col("is_win")).alias("_wins"),
     )
     joined = per_driver.join(dim_drivers.select("driver_id", "nationality_region"), "driver_id")
@@ -603,7 +603,7 @@ def driver_rivalry(fact: DataFrame, driver_a: str, driver_b: str) -> DataFrame:
     pair = _races(fact).where(F.col("driver_id").isin(driver_a, driver_b))
     per_race = pair.groupBy("season", "round", "driver_id").agg(
         F.min("finish_position").alias("_place"),
-        F.sum(_points()).alias("_points"),
+        sum_points("points").alias("_points"),
     )
 
     def of(driver: str, col: str) -> F.Column:
@@ -713,7 +713,7 @@ def team_points_split(fact: DataFrame) -> DataFrame:
     combined map-side rather than windowed in one task.
     """
     per_driver = fact.groupBy("season", "constructor_id", "driver_id").agg(
-        F.sum(_points()).alias("points")
+        sum_points("points").alias("points")
     )
     per_team = per_driver.groupBy("season", "constructor_id").agg(
         F.sum("points").alias("team_points")

@@ -16,7 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions import season_number
+from pitwall.functions import season_number, sum_points
 from pitwall.operators.ranking import rank_within
 
 DRIVER_COLUMNS = [
@@ -37,7 +37,7 @@ def season_measures(fact: DataFrame, entity_key: str) -> DataFrame:
     """Starts, points, wins and podiums per (season, entity) of the fact."""
     return fact.groupBy("season", entity_key).agg(
         F.count(F.lit(1)).alias("race_starts"),
-        F.sum(F.col("points").cast("double")).alias("total_points"),
+        sum_points("points").alias("total_points"),
         F.count_if(F.col("is_win")).alias("number_of_wins"),
         F.count_if(F.col("is_podium")).alias("number_of_podiums"),
     )
@@ -87,9 +87,9 @@ def season_facts(fact: DataFrame, season: int) -> DataFrame:
 def facts_as_of(fact: DataFrame, races: DataFrame, as_of: date) -> DataFrame:
     """Facts of ``as_of``'s season from races dated on or before ``as_of``.
 
-    ``races`` is the cleaned calendar (text seasons, one row per text key);
-    it is reduced to one date per (season, round) so that no fact is counted
-    twice, and races without a date are left out. The calendar is small and
+    ``races`` is the calendar as delivered. A race listed with several dates was
+    postponed, so its latest date counts; races without a date are left out.
+    The calendar is small and
     fixed in size, so the semi-join is broadcast by adaptive execution.
     """
     dated = (
@@ -98,7 +98,7 @@ def facts_as_of(fact: DataFrame, races: DataFrame, as_of: date) -> DataFrame:
         )
         .where(F.col("season") == F.lit(as_of.year))
         .groupBy("season", "round")
-        .agg(F.min("_date").alias("_date"))
+        .agg(F.max("_date").alias("_date"))
         .where(F.col("_date") <= F.lit(as_of))
         .select("season", "round")
     )

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from pitwall.jobs import core
 from tests.oracle import assert_matches, duck
@@ -30,4 +31,8 @@ def con(tables_dir):
 
 @pytest.mark.parametrize("name", CORE)
 def test_core_table_matches_reference_sql(spark, tables_dir, con, name):
-    assert_matches(getattr(core, name)(spark, tables_dir), con, name)
+    df = getattr(core, name)(spark, tables_dir)
+    if "source_file" in df.columns:  # the reference SQL names files relative to the feeds' folder
+        assert df.where(~F.col("source_file").startswith(f"{tables_dir}/")).count() == 0
+        df = df.withColumn("source_file", F.substring("source_file", len(tables_dir) + 2, 1000))
+    assert_matches(df, con, name)

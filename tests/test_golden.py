@@ -155,9 +155,9 @@ def _pushed(spark, df):
 
 
 def test_season_filter_on_full_standings_reaches_every_results_scan(spark, tables_dir):
-    from pitwall.jobs import core
+    from pitwall.jobs.layers import Layers
 
-    pushed = _pushed(spark, core.driver_standings(spark, tables_dir).where("season = 1998"))
+    pushed = _pushed(spark, Layers(spark, tables_dir).driver_standings.where("season = 1998"))
     fact_scans = [p for p in pushed if "IsNotNull(constructorId)" in p]
     assert fact_scans and all("EqualTo(season,1998)" in p for p in fact_scans)
 

@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from pitwall.jobs import analytics, core, quality, reports
+from pitwall.jobs.layers import Layers
 
 PYTHON_NODES = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -13,8 +14,10 @@ def _jobs():
     for module in (core, reports, quality):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "tables_dir"]:
+            if fn.__module__ == module.__name__ and params[:2] == ["spark", "tables_dir"] and not name.startswith("_"):
                 yield name, fn
+    for name in ("fact", "dim_races", "dim_drivers", "dim_constructors", "driver_standings", "constructor_standings"):
+        yield f"layers_{name}", lambda spark, tables_dir, name=name: getattr(Layers(spark, tables_dir), name)
     for name in ("approx_distinct_entrants", "approx_points_quantiles", "approx_top_constructors"):
         yield name, getattr(analytics, name)
 
@@ -30,7 +33,7 @@ def test_no_python_in_the_plan(spark, tables_dir, name, job):
 
 
 def test_lookup_join_is_broadcast(spark, tables_dir):
-    plan = _plan(spark, core.dim_drivers(spark, tables_dir))
+    plan = _plan(spark, Layers(spark, tables_dir).dim_drivers)
     assert "BroadcastHashJoin" in plan and "nationality_regions.parquet" in plan
 
 
