@@ -38,7 +38,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokenize the documents and pack their pieces, with their ids, into training sequences."""
-    return packing.pack(tokens.token_pieces(docs, jobs.tokenizer_file(), jobs.SEQUENCE_TOKENS, jobs.END_ID), jobs.SEQUENCE_TOKENS)
+    pieces = tokens.token_pieces(docs, jobs.tokenizer_file(), jobs.SEQUENCE_TOKENS, jobs.END_ID)
+    return packing.pack(stored(pieces), jobs.SEQUENCE_TOKENS)  # stored: a task then runs one Python worker at a time
 
 
 STAGES = [

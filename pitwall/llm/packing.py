@@ -22,7 +22,7 @@ from pitwall.llm.texts import stored
 #: Tasks whose open sequences meet in one task of the next round.
 FAN_IN = 8
 #: Bytes of items that a task packs at a time.
-BLOCK = 64 << 20
+BLOCK = 16 << 20
 # A sequence id holds the round, the task and a number within the task.
 _TASK, _ROUND = 34, 58
 

@@ -35,7 +35,8 @@ def per_text(kernel: Callable[[list], pa.Array], returns: str) -> Callable[[Colu
     @F.arrow_udf(returns)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.concat_arrays([kernel(block.to_pylist()) for block in blocks(batch)])
+            for block in blocks(batch):
+                yield kernel(block.to_pylist())
 
     return apply.asNondeterministic()
 
