@@ -7,13 +7,13 @@ full refresh in :mod:`pitwall.jobs.ingest` writes them all.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.jobs.layers import Layers
-from pitwall.plans import standings
+from pitwall.plans import nationalities, orphans, seasons, standings
 from pitwall.plans.refresh import CONSTRUCTOR_STANDINGS_VIEW, DRIVER_STANDINGS_VIEW
 from pitwall.plans.silver import SILVER_BUILDERS
 from pitwall.session import work_dir
@@ -24,6 +24,8 @@ from pitwall.sources.tables import FeedTables, bronze_from_table
 DEFAULT_SEASON = 2024
 # The date a historical standings page opens on when none is chosen.
 DEFAULT_AS_OF = date(2024, 7, 1)
+# Landing files that arrived later than this are new to the fact by season.
+DEFAULT_SINCE = datetime(2026, 7, 1, tzinfo=timezone.utc)
 
 
 def _table(df: DataFrame, name: str) -> DataFrame:
@@ -99,6 +101,49 @@ def fact_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _table(Layers(spark, tables_dir).fact, "gold.fact_results")
 
 
+def default_nationality_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A nationality-to-region lookup with unique keys for every driver and team."""
+    feeds = FeedTables(spark, tables_dir)
+    lookup = nationalities.unique_lookup(feeds.lookup(), feeds.table("drivers"), feeds.table("constructors"))
+    return _table(lookup, "gold.default_nationality_region")
+
+
+def orphan_id_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of the fact that the master data lack, and those they stand for.
+
+    Writes the list as ``gold.orphan_ids`` and the fact with repaired ids as
+    ``gold.fact_results_repaired``.
+    """
+    fact, layers = fact_results(spark, tables_dir), Layers(spark, tables_dir)
+    found = orphans.orphan_ids(fact, layers.silver("drivers"), "driver").unionByName(
+        orphans.orphan_ids(fact, layers.silver("constructors"), "constructor")
+    )
+    found = _table(found, "gold.orphan_ids")
+    _table(orphans.repair_ids(fact, found), "gold.fact_results_repaired")
+    return found
+
+
+def refresh_changed_seasons(
+    spark: SparkSession, tables_dir: str, since: datetime = DEFAULT_SINCE
+) -> DataFrame:
+    """Take files that arrived after ``since`` into the fact by season, rebuilding only their seasons.
+
+    The first run for a folder and ``since`` lays out ``gold.fact_results_by_season``
+    from the files up to then. Returns each season's rows and whether it was rebuilt.
+    """
+    name, start = "gold.fact_results_by_season", f"{tables_dir} {since.isoformat()}"
+    feeds = FeedTables(spark, tables_dir)
+    results, sprints = feeds.table("results"), feeds.table("sprints")
+    known = spark.catalog.tableExists(name) and spark.sql(f"SHOW TBLPROPERTIES {name}").where("key = 'start'").first()
+    if not known or known["value"] != start:
+        before = F.col("file_time") <= since
+        seasons.write_fact_by_season(results.where(before), sprints.where(before), name, work_dir(spark, "tables"))
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('start' = '{start}')")
+    rebuilt = seasons.refresh_seasons(spark, results, sprints, name, since)
+    rows = spark.table(name).groupBy("season").agg(F.count(F.lit(1)).alias("fact_rows"))
+    return rows.withColumn("rebuilt", F.col("season").isin(rebuilt))
+
+
 def driver_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Season driver standings, ranked by points then wins, as the view over the gold tables gives them."""
     fact_results(spark, tables_dir)

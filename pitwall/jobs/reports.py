@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from pitwall.jobs.layers import Layers
-from pitwall.plans import reports
+from pitwall.plans import corrections, ratings, reports
 
 # The race a classification page opens on when none is chosen.
 DEFAULT_RACE = (2024, 1)
@@ -42,6 +42,32 @@ def career_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.career_history(Layers(spark, tables_dir).driver_standings)
 
 
+def constructor_season_top_n(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Constructor standings rows ranked n or better, every season, ties included."""
+    return reports.season_top_n(Layers(spark, tables_dir).constructor_standings, n)
+
+
+def constructor_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team's change since its previous season and running career totals."""
+    return reports.constructor_history(Layers(spark, tables_dir).constructor_standings)
+
+
+def career_record_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who broke the all-time records for wins and podiums, when, and by how much."""
+    return reports.career_record_progression(Layers(spark, tables_dir).silver("results"))
+
+
+def corrections_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each driver's season as first delivered and after all corrections."""
+    feeds = Layers(spark, tables_dir).feeds
+    return corrections.corrections_impact(feeds.table("results"), feeds.table("sprints"))
+
+
+def driver_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every driver rated apart from the cars it drove."""
+    return ratings.driver_ratings(Layers(spark, tables_dir).silver("results"))
+
+
 def driver_career_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time career summary per driver."""
     return reports.driver_career_summary(Layers(spark, tables_dir).driver_standings)

@@ -115,6 +115,54 @@ def career_history(standings: DataFrame) -> DataFrame:
     )
 
 
+def constructor_history(standings: DataFrame) -> DataFrame:
+    """Each team's seasons with the change since its previous one and running career totals."""
+    seasons = Window.partitionBy("constructor_id").orderBy("season")
+    to_date = seasons.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return standings.select(
+        "season",
+        "constructor_id",
+        "total_points",
+        "number_of_wins",
+        "number_of_podiums",
+        "standing",
+        F.lag("season").over(seasons).alias("prev_season"),
+        (F.col("total_points") - F.lag("total_points").over(seasons)).alias("points_change"),
+        (F.lag("standing").over(seasons) - F.col("standing")).alias("standing_change"),
+        F.sum("total_points").over(to_date).alias("career_points"),
+        F.sum("number_of_wins").over(to_date).alias("career_wins"),
+        F.sum("number_of_podiums").over(to_date).alias("career_podiums"),
+        F.count_if(F.col("standing") == 1).over(to_date).alias("career_titles"),
+        F.count(F.lit(1)).over(to_date).alias("seasons_entered"),
+    )
+
+
+def career_record_progression(results: DataFrame) -> DataFrame:
+    """Races at which the all-time record for career wins or podiums was broken, and by whom.
+
+    ``results`` has one row per race, driver and team. The only window that isn't
+    per driver sees one row per race, which the calendar bounds.
+    """
+    placed = results.where(F.col("finish_position").between(1, 3))
+    per_race = placed.groupBy("driver_id", "season", "round").agg(
+        F.count_if(F.col("finish_position") == 1).alias("wins"), F.count(F.lit(1)).alias("podiums")
+    )
+    career = Window.partitionBy("driver_id").orderBy("season", "round")
+    career = career.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = [F.sum(record).over(career).alias(record) for record in ("wins", "podiums")]
+    careers = per_race.select("driver_id", "season", "round", *totals).unpivot(
+        ["driver_id", "season", "round"], ["wins", "podiums"], "record", "value"
+    )
+    race = ["record", "season", "round"]
+    earlier = Window.partitionBy("record").orderBy("season", "round")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    highest = careers.groupBy(*race).agg(F.max("value").alias("value"))
+    broken = highest.withColumn(
+        "previous_value", F.coalesce(F.max("value").over(earlier), F.lit(0)).cast("bigint")
+    ).where(F.col("value") > F.col("previous_value"))
+    return careers.join(broken, [*race, "value"]).select(*race, "driver_id", "value", "previous_value")
+
+
 def _career_summary(standings: DataFrame, key: str, name: str) -> DataFrame:
     return standings.groupBy(key).agg(
         F.min(name).alias(name),
