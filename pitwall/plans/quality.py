@@ -194,30 +194,18 @@ def conflicting_driver_records(bronze_drivers: DataFrame) -> DataFrame:
 def result_revisions(results: DataFrame) -> DataFrame:
     """Result keys whose (points, position, status) differ across rows or files."""
     key = ["season", "round", "driverId", "constructorId"]
-    versions = (
-        results.where(~null_key_condition(key))
-        .groupBy(*key, "points", "position", "status")
-        .agg(
-            F.min("file_time").alias("_first"),
-            F.max("file_time").alias("_last"),
-        )
-    )
     revised = (
-        versions.groupBy(*key)
+        results.where(~null_key_condition(key))
+        .groupBy(*key)
         .agg(
-            F.count(F.lit(1)).alias("versions"),
-            F.min("_first").alias("first_arrival"),
-            F.max("_last").alias("last_arrival"),
+            F.count_distinct("file_name").alias("files"),
+            F.count_distinct(F.struct("points", "position", "status")).alias("versions"),
+            F.min("file_time").alias("first_arrival"),
+            F.max("file_time").alias("last_arrival"),
         )
         .where(F.col("versions") > 1)
     )
-    files = (
-        results.where(~null_key_condition(key))
-        .join(revised.select(*key), key, "left_semi")
-        .groupBy(*key)
-        .agg(F.count_distinct("file_name").alias("files"))
-    )
-    return revised.join(files, key).select(
+    return revised.select(
         "season",
         "round",
         F.col("driverId").alias("driver_id"),

@@ -32,6 +32,11 @@ def _ratio(num: str, den: str) -> F.Column:
     return (F.col(num).cast("double") / F.col(den).cast("double"))
 
 
+def _season_share(count: str) -> F.Column:
+    """Share of the season's total, over counts already grouped to a few rows a season."""
+    return F.col(count).cast("double") / F.sum(count).over(Window.partitionBy("season"))
+
+
 # --------------------------------------------------------------------------
 # Standings-derived reports
 # --------------------------------------------------------------------------
@@ -234,11 +239,15 @@ def team_lineups(fact: DataFrame) -> DataFrame:
 
 def season_summary(fact: DataFrame) -> DataFrame:
     """Races, sprints, entries, distinct drivers and teams, and points per season."""
+
+    def rounds(session: str) -> F.Column:
+        # The calendar bounds the set, which spares a copy of every row for a distinct count.
+        held = F.collect_set(F.when(F.col("session_type") == session, F.col("round")))
+        return F.size(held).cast("bigint")
+
     return fact.groupBy("season").agg(
-        F.count_distinct(F.when(F.col("session_type") == RACE, F.col("round"))).alias("races"),
-        F.count_distinct(F.when(F.col("session_type") == SPRINT, F.col("round"))).alias(
-            "sprints"
-        ),
+        rounds(RACE).alias("races"),
+        rounds(SPRINT).alias("sprints"),
         F.count(F.lit(1)).alias("entries"),
         F.count_distinct("driver_id").alias("drivers"),
         F.count_distinct("constructor_id").alias("constructors"),
@@ -248,12 +257,8 @@ def season_summary(fact: DataFrame) -> DataFrame:
 
 def results_by_status(fact: DataFrame) -> DataFrame:
     """Race entries per season and finishing status, with the season share."""
-    races = _races(fact)
-    by_status = races.groupBy("season", "status").agg(F.count(F.lit(1)).alias("entries"))
-    totals = races.groupBy("season").agg(F.count(F.lit(1)).alias("_season_entries"))
-    return by_status.join(totals, "season").select(
-        "season", "status", "entries", _ratio("entries", "_season_entries").alias("share")
-    )
+    by_status = _races(fact).groupBy("season", "status").agg(F.count(F.lit(1)).alias("entries"))
+    return by_status.withColumn("share", _season_share("entries"))
 
 
 def pole_conversion(fact: DataFrame) -> DataFrame:
@@ -415,14 +420,7 @@ def nationality_trend(fact: DataFrame, drivers: DataFrame) -> DataFrame:
         F.sum("_entries").alias("entries"),
         F.sum("_wins").alias("wins"),
     )
-    totals = joined.groupBy("season").agg(F.sum("_entries").alias("_season_entries"))
-    return by_nat.join(totals, "season").select(
-        "season",
-        "nationality",
-        "entries",
-        "wins",
-        _ratio("entries", "_season_entries").alias("entry_share"),
-    )
+    return by_nat.withColumn("entry_share", _season_share("entries"))
 
 
 def region_standings(fact: DataFrame, dim_drivers: DataFrame) -> DataFrame:
