@@ -28,16 +28,20 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
+def _word_hashes(text: Column) -> Column:
+    return F.transform(words(text), lambda word: F.xxhash64(word))
+
+
 def _at_each(last: Column, value: Callable[[Column], Column]) -> Column:
     """``value`` of each position from 0 to ``last``; empty if there is none."""
     return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), value)).otherwise(F.array().cast("array<long>"))
 
 
-def _gram_hashes(tokens: Column, gram: int) -> Column:
+def _gram_hashes(tokens: Column, gram: int, span: int) -> Column:
     """For each k-gram a long with its hash above and its position below, which settles ties."""
     return _at_each(
         F.size(tokens) - gram,
-        lambda i: F.xxhash64(*[F.get(tokens, i + j) for j in range(gram)]).bitwiseAND(~_PLACE).bitwiseOR(i.cast("long")),
+        lambda i: F.xxhash64(F.lit(span), *[F.get(tokens, i + j) for j in range(gram)]).bitwiseAND(~_PLACE).bitwiseOR(i.cast("long")),
     )
 
 
@@ -48,39 +52,50 @@ def _winnowed(hashes: Column, neighbours: int) -> Column:
     return F.array_distinct(_at_each(F.size(hashes) - neighbours, lambda i: F.least(*[F.get(hashes, i + j) for j in range(neighbours)])))
 
 
-def fingerprints(texts: DataFrame, span: int) -> DataFrame:
+def fingerprints(texts: DataFrame, spans: list[int]) -> DataFrame:
     """A row for each kept k-gram of ``tokens``: its ``hash`` and ``place``, and the words ``near`` it from word ``start`` on.
 
-    Texts that share ``span`` words in a row share a hash among them. ``near``
-    reaches as far as any such span around the k-gram. Other columns stay.
+    For each length in ``spans``, texts that share so many words in a row share a
+    hash among the rows with that ``span``. ``near`` reaches as far as any such span
+    around the k-gram. Other columns stay. A text has one row more, whose hash no
+    k-gram has, so that none is without a row.
     """
-    gram = min(GRAM, span)
-    reach = span - gram
-    others = [column for column in texts.columns if column != "tokens"]
-    kept = texts.withColumn("hashes", _gram_hashes(F.col("tokens"), gram)).withColumn("hashes", _winnowed(F.col("hashes"), reach + 1))
+    others = [F.col(column) for column in texts.columns if column != "tokens"]
+    grams = {f"_{span}": _gram_hashes(F.col("tokens"), min(GRAM, span), span) for span in spans}
+    kept = texts.withColumns(grams).withColumns({f"_{span}": _winnowed(F.col(f"_{span}"), span - min(GRAM, span) + 1) for span in spans})
+
+    def around(span: int) -> Callable[[Column], Column]:
+        gram = min(GRAM, span)
+        reach = span - gram
+
+        def row(print_: Column) -> Column:
+            place = print_.bitwiseAND(_PLACE).cast("int")
+            start = F.greatest(place - reach, F.lit(0))
+            near = F.slice("tokens", start + 1, place + gram + reach - start)
+            return _print(print_.bitwiseAND(~_PLACE), F.lit(span), place, start, near)
 
-    def around(print_: Column) -> Column:
-        place = print_.bitwiseAND(_PLACE).cast("int")
-        start = F.greatest(place - reach, F.lit(0))
-        near = F.slice("tokens", start + 1, place + gram + reach - start)
-        return F.struct(print_.bitwiseAND(~_PLACE).alias("hash"), place.alias("place"), start.alias("start"), near.alias("near"))
+        return row
 
-    return kept.select(*others, F.inline(F.transform("hashes", around)))
+    whole = _print(F.xxhash64(*others).bitwiseOR(1), F.lit(0), F.lit(0), F.lit(0), F.array().cast("array<long>"))
+    prints = [F.transform(f"_{span}", around(span)) for span in spans]
+    return kept.select(*others, F.inline(F.concat(F.array(whole), *prints)))
 
 
-def _hits(texts: DataFrame, items: DataFrame, span: int) -> DataFrame:
-    """Each ``word`` (its number) of a text's ``row`` that lies in an occurrence of a span of ``item``."""
-    of_items = fingerprints(items, span).withColumnsRenamed({"place": "item_place", "start": "item_start", "near": "item_near"})
-    found = fingerprints(texts, span).join(of_items, "hash")
+def _print(*values: Column) -> Column:
+    return F.struct(*[value.alias(name) for value, name in zip(values, ("hash", "span", "place", "start", "near"))])
+
+
+def _covered() -> Column:
+    """Numbers of a text's words in those spans around a shared k-gram on which text and item agree."""
+    span = F.col("span")
 
     def agrees(before: Column) -> Column:
         at, item_at = F.col("place") - before - F.col("start"), F.col("item_place") - before - F.col("item_start")
         here = F.when((at >= 0) & (item_at >= 0), F.slice("near", F.greatest(at, F.lit(0)) + 1, span))
         return (F.size(here) == span) & (here == F.slice("item_near", F.greatest(item_at, F.lit(0)) + 1, span))
 
-    starts = F.filter(F.sequence(F.lit(0), F.lit(span - min(GRAM, span))), agrees)
-    covered = F.flatten(F.transform(starts, lambda before: F.sequence(F.col("place") - before, F.col("place") - before + span - 1)))
-    return found.select("row", "item", F.explode(F.array_distinct(covered)).alias("word"))
+    starts = F.filter(F.sequence(F.lit(0), span - F.least(F.lit(GRAM), span)), agrees)
+    return F.array_distinct(F.flatten(F.transform(starts, lambda before: F.sequence(F.col("place") - before, F.col("place") - before + span - 1))))
 
 
 def benchmark_overlap(
@@ -92,22 +107,23 @@ def benchmark_overlap(
     Returns ``key``, ``n_words``, ``n_hit`` (words inside any occurrence of a window)
     and ``items`` (sorted texts of the item keys that occur). Rows of equal key and
     text give one row. Null texts have no words. Items without a key hit words but
-    are not listed; repeated items count once.
+    are not listed; repeated items count once. Words are compared by 64-bit hashes.
     """
     row = F.struct(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("text")).alias("row")
-    texts = docs.select(row, words(F.col(text)).alias("tokens"))
-    items = benchmark.select(F.col(item_key).cast("string").alias("item"), words(F.col(item_text)).alias("tokens"))
     size = F.size("tokens")
-    short = [n for (n,) in items.filter(size.between(1, window - 1)).select(size).distinct().collect()]
-    hits = _hits(texts, items.filter(size >= window), window)
-    for n in short:
-        hits = hits.union(_hits(texts, items.filter(size == n), n))
-    per_row = hits.groupBy("row").agg(F.size(F.collect_set("word")).alias("n_hit"), F.sort_array(F.collect_set("item")).alias("items"))
-    counted = texts.groupBy("row").agg(F.max(size).cast("long").alias("n_words"))
-    return counted.join(per_row, "row", "left").select(
-        F.col("row.key").alias(key), "n_words",
-        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"),
-    )
+    texts = docs.select(row, _word_hashes(F.col(text)).alias("tokens")).withColumn("n_words", size.cast("long"))
+    items = benchmark.select(F.col(item_key).cast("string").alias("item"), _word_hashes(F.col(item_text)).alias("tokens"))
+    items = items.withColumn("item_span", F.least(size, F.lit(window))).filter("item_span > 0")
+    spans = sorted({window, *(n for (n,) in items.select("item_span").distinct().collect())})  # window different numbers at most
+    of_items = fingerprints(items, spans).filter("span = item_span").drop("span", "item_span")
+    of_items = of_items.withColumnsRenamed({"place": "item_place", "start": "item_start", "near": "item_near"})
+    found = fingerprints(texts, spans).join(of_items, "hash", "left").filter("span = 0 or item_near is not null")
+    covered = F.when(F.col("span") > 0, _covered())
+    hits = found.select("row", "n_words", "item", F.explode_outer(covered).alias("word"))
+    listed = F.when(F.col("word").isNotNull(), F.col("item"))
+    return hits.groupBy("row").agg(
+        F.max("n_words").alias("n_words"), F.size(F.collect_set("word")).cast("long").alias("n_hit"), F.sort_array(F.collect_set(listed)).alias("items"),
+    ).select(F.col("row.key").alias(key), "n_words", "n_hit", "items")
 
 
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10, key: str = "doc_id", text: str = "text") -> DataFrame:
