@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.session import hadoop_fs
+
 
 def ensure_namespace(spark: SparkSession, namespace: str, location: str) -> None:
     """Create the namespace (database) if absent."""
@@ -53,6 +55,28 @@ def write_create_only(df: DataFrame, name: str, warehouse: str, fmt: str = "parq
     ).saveAsTable(name)
 
 
+def register_table(spark: SparkSession, name: str, path: str) -> None:
+    """Let table ``name`` (``layer.table``) show the Parquet files below ``path``, partitions included.
+
+    An external table of that name at another path is replaced in the catalog;
+    its files stay. A managed one raises an error, as its files would go with it.
+    """
+    fs, folder = hadoop_fs(spark, path)
+    location = fs.makeQualified(folder).toString()
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.split('.')[0]}")
+    if spark.catalog.tableExists(name):
+        about = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if about["Type"] == "MANAGED":
+            raise ValueError(f"{name} is a managed table; drop it first to register {path}")
+        if about["Location"] != location:
+            spark.sql(f"DROP TABLE {name}")
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=location, source="parquet")
+    if any(column.isPartition for column in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
+
+
 def publish_view(spark: SparkSession, name: str, query: str) -> None:
     """Store ``query`` as a replaceable view; it is recomputed on every read."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")

@@ -154,3 +154,22 @@ def test_both_per_file_landing_paths_write_the_same_files(spark, tables_dir, tmp
     for name in names:
         assert abs(os.path.getmtime(os.path.join(moved, name)) * 1000 - times[name]) < 1000
         assert abs(os.path.getmtime(os.path.join(direct, name)) * 1000 - times[name]) < 1000
+
+
+def test_registered_table_moves_in_the_catalog_and_keeps_its_old_files(spark, tmp_path):
+    from pitwall.sources import sinks
+
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    spark.range(3).write.parquet(old)
+    spark.range(5).selectExpr("id", "id % 2 AS part").write.partitionBy("part").parquet(new)
+    sinks.register_table(spark, "silver.moved", old)
+    assert spark.table("silver.moved").count() == 3
+    sinks.register_table(spark, "silver.moved", new)
+    spark.range(2).selectExpr("id", "7 AS part").write.mode("append").partitionBy("part").parquet(new)
+    sinks.register_table(spark, "silver.moved", new)
+    assert spark.table("silver.moved").groupBy("part").count().count() == 3
+    assert spark.table("silver.moved").count() == 7 and spark.read.parquet(old).count() == 3
+    spark.range(1).write.saveAsTable("silver.managed")
+    with pytest.raises(ValueError, match="managed"):
+        sinks.register_table(spark, "silver.managed", new)
+    assert spark.table("silver.managed").count() == 1
