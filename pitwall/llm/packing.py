@@ -69,7 +69,7 @@ def _pack_block(rows: pa.Table, length: str, capacity: int, nearly_full: int, fi
     bins, offsets = best_fit(sizes, capacity)
     useful = still_useful(np.bincount(bins, sizes).astype(np.int64), capacity, nearly_full)
     for name, values in {"sequence_id": first + bins, "offset": offsets, "open": useful[bins]}.items():
-        rows = rows.set_column(rows.schema.get_field_index(name), name, pa.array(values))
+        rows = rows.set_column(rows.schema.get_field_index(name), rows.schema.field(name), pa.array(values))  # the field: later blocks have it too
     return rows, first + int(bins.max(initial=-1)) + 1
 
 
