@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.texts import stored
+
 #: Words of the k-grams that are hashed.
 GRAM = 5
 #: Low bits of a fingerprint that hold its position; those above hold the hash.
@@ -127,6 +129,10 @@ def benchmark_overlap(
 
 
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents whose key has no text that repeats a window of the benchmark, with all their columns."""
-    hit = benchmark_overlap(docs, benchmark, window, key, text).filter("n_hit > 0").select(key).distinct()
+    """The documents whose key has no text that repeats a window of the benchmark, with all their columns.
+
+    Rows with a null key stay, as does each repeat of a kept row.
+    """
+    # Stored, so that their size is known: the texts need no shuffle if few keys go.
+    hit = stored(benchmark_overlap(docs, benchmark, window, key, text).filter("n_hit > 0").select(key).distinct())
     return docs.join(hit, key, "left_anti").select(docs.columns)
