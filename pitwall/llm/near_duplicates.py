@@ -187,5 +187,6 @@ def without_near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4,
     Keeps all columns. Rows with a null key stay, as does each repeat of a kept row.
     """
     found = near_duplicates(docs, words, distance, seed, key, text)
-    extra = found.filter(F.col(key) != F.col("component_id")).select(key).distinct()
+    # Stored, so that their size is known: the texts need no shuffle if few keys go.
+    extra = stored(found.filter(F.col(key) != F.col("component_id")).select(key).distinct())
     return docs.join(extra, key, "left_anti").select(docs.columns)
