@@ -1,112 +1,112 @@
 """Best-fit packing of items into sequences of a fixed capacity.
 
-Hierarchical: every task packs its own items best-fit, largest first. Sequences
-that are nearly full are done. What the others hold goes on to a further round, in
-which each task packs anew what several tasks left, until one task is left.
+Best fit treats items of one length alike, so the counts by length settle it: one
+plan, no larger than the number of lengths asks for, packs the items of all tasks
+together. Every item then finds its place by its number among those of its length
+and stays in its task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.texts import stored
 
-#: Tasks whose open sequences meet in one task of the next round.
-FAN_IN = 8
-#: Bytes of items that a task packs at a time.
-BLOCK = 16 << 20
-# A sequence id holds the round, the task and a number within the task.
-_TASK, _ROUND = 34, 58
-
-
-def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bin of each item and its offset there, placing large items first where least room stays."""
-    bins, offsets = np.empty(len(sizes), np.int64), np.empty(len(sizes), np.int64)
-    by_room: dict[int, list[int]] = {}
-    rooms, made = 0, 0  # bit r of rooms: a bin with room r exists
-    for item in np.argsort(-sizes, kind="stable").tolist():
-        size = int(sizes[item])
-        fitting = rooms >> size
-        if fitting:
-            room = size + (fitting & -fitting).bit_length() - 1
-            chosen = by_room[room].pop()
-            if not by_room[room]:
-                rooms ^= 1 << room
-        else:
-            room, chosen, made = capacity, made, made + 1
-        bins[item], offsets[item] = chosen, capacity - room
-        if room > size:
-            by_room.setdefault(room - size, []).append(chosen)
-            rooms |= 1 << (room - size)
-    return bins, offsets
-
-
-def still_useful(fill: np.ndarray, capacity: int, nearly_full: int) -> np.ndarray:
-    """Which bins a later round can still improve.
-
-    Of bins filled alike, more than half, the next round gets FAN_IN from each task;
-    best fit leaves one other bin at most. This bounds what is passed on.
+
+def best_fit(counts: dict[int, int], capacity: int) -> np.ndarray:
+    """Steps of best-fit packing, large items first, each where least room stays.
+
+    A step fills sequences of the same room with items of one length. It holds the
+    number of items placed before it, their length, how many of them a sequence
+    gets, the first sequence, and the offset in each.
     """
-    order = np.argsort(fill, kind="stable")
-    ranked = fill[order]
-    rank = np.arange(len(fill)) - np.searchsorted(ranked, ranked)
-    useful = np.zeros(len(fill), bool)
-    useful[order] = (ranked < nearly_full) & ((rank < FAN_IN) | (2 * ranked <= capacity))
-    return useful
-
-
-def _pack_block(rows: pa.Table, length: str, capacity: int, nearly_full: int, first: int) -> tuple[pa.Table, int]:
-    """Pack the rows of a block into sequences numbered from ``first``; returns the next number too."""
-    sizes = rows[length].to_numpy()
-    bins, offsets = best_fit(sizes, capacity)
-    useful = still_useful(np.bincount(bins, sizes).astype(np.int64), capacity, nearly_full)
-    for name, values in {"sequence_id": first + bins, "offset": offsets, "open": useful[bins]}.items():
-        rows = rows.set_column(rows.schema.get_field_index(name), rows.schema.field(name), pa.array(values))  # the field: later blocks have it too
-    return rows, first + int(bins.max(initial=-1)) + 1
-
-
-def _pack_task(length: str, capacity: int, nearly_full: int, turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    first = (turn << _ROUND) + (TaskContext.get().partitionId() << _TASK)
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(b.nbytes for b in waiting) > BLOCK:
-            packed, first = _pack_block(pa.Table.from_batches(waiting), length, capacity, nearly_full, first)
-            yield from packed.filter(pc.invert(packed["open"])).to_batches()
-            waiting = packed.filter(packed["open"]).to_batches()
-    if waiting:
-        yield from _pack_block(pa.Table.from_batches(waiting), length, capacity, nearly_full, first)[0].to_batches()
-
-
-def pack(items: DataFrame, capacity: int, length: str = "length", slack: float = 0.005) -> DataFrame:
+    steps: list[tuple[int, int, int, int, int]] = []
+    by_room: dict[int, list[tuple[int, int]]] = {}  # first sequence and number of sequences
+    rooms, made, placed = 0, 0, 0  # bit r of rooms: a sequence with room r exists
+    for length in sorted(counts, reverse=True):
+        left = counts[length]
+        while left:
+            fitting = rooms >> length
+            if fitting:
+                room = length + (fitting & -fitting).bit_length() - 1
+                first, number = by_room[room].pop()
+                if not by_room[room]:
+                    rooms ^= 1 << room
+            else:
+                room, first, number = capacity, made, -(-left // (capacity // length))
+                made += number
+            each = room // length
+            now = min(left, number * each)
+            steps.append((placed, length, each, first, capacity - room))
+            left, placed = left - now, placed + now
+            whole, part = divmod(now, each)
+            begun = int(part > 0)
+            for rest, start, n in ((room - each * length, first, whole), (room - part * length, first + whole, begun), (room, first + whole + begun, number - whole - begun)):
+                if rest and n:
+                    by_room.setdefault(rest, []).append((start, n))
+                    rooms |= 1 << rest
+    return np.array(steps, np.int64).reshape(-1, 5)
+
+
+def _number(length: Column, capacity: int) -> Column:
+    """The number of each item among its task's items of the same length, from 0."""
+
+    @F.arrow_udf("long")
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen = np.zeros(capacity + 1, np.int64)
+        for batch in batches:
+            lengths = batch.to_numpy(zero_copy_only=False)
+            order = np.argsort(lengths, kind="stable")
+            ranked = lengths[order]
+            numbers = np.empty(len(lengths), np.int64)
+            numbers[order] = np.arange(len(lengths)) - np.searchsorted(ranked, ranked) + seen[ranked]
+            seen += np.bincount(lengths, minlength=capacity + 1)
+            yield pa.array(numbers)
+
+    return apply.asNondeterministic()(length)
+
+
+def _place(length: Column, number: Column, counts: dict[int, int], capacity: int) -> Column:
+    """Sequence and offset of the item with this number among all items of its length."""
+    steps = best_fit(counts, capacity)
+    longer = np.zeros(capacity + 1, np.int64)  # items placed before those of each length
+    longer[:-1] = np.cumsum([counts.get(size, 0) for size in range(capacity, 0, -1)])[::-1]
+
+    @F.arrow_udf("sequence_id long, offset long")
+    def apply(lengths: pa.Array, numbers: pa.Array) -> pa.Array:
+        turn = longer[lengths.to_numpy(zero_copy_only=False)] + numbers.to_numpy(zero_copy_only=False)
+        placed, size, each, first, offset = steps[np.searchsorted(steps[:, 0], turn, side="right") - 1].T
+        sequence, before = np.divmod(turn - placed, each)
+        return pa.StructArray.from_arrays([pa.array(first + sequence), pa.array(offset + before * size)], ["sequence_id", "offset"])
+
+    return apply(length, number)
+
+
+def pack(items: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     """Place every item in a sequence; adds ``sequence_id`` and ``offset`` to its row.
 
     Items of one sequence lie there without gaps from offset 0. ``length`` must be
-    1 to ``capacity``; a null or other length raises an error. A sequence with
-    less than ``slack`` of its capacity free counts as full. Repeated rows are
-    items of their own; no items give no rows. Columns named ``sequence_id``,
-    ``offset`` or ``open`` in the items are replaced.
+    1 to ``capacity``; a null or other length raises an error. Repeated rows are
+    items of their own; no items give no rows. Columns named ``sequence_id`` or
+    ``offset`` in the items are replaced.
     """
     shown = F.coalesce(F.col(length).cast("string"), F.lit("null"))
     checked = F.when(F.col(length).between(1, capacity), F.col(length).cast("long"))
     checked = F.coalesce(checked, F.raise_error(F.concat(F.lit("length out of range: "), shown)).cast("long"))
-    rows = items.drop("sequence_id", "offset", "open").withColumn(length, checked)
-    rows = rows.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long"), "open": F.lit(True)})
-    nearly_full = capacity - int(slack * capacity)
-    task_of = F.shiftright("sequence_id", _TASK).bitwiseAND((1 << (_ROUND - _TASK)) - 1)
-    done, turn = [], 0
-    while True:
-        packed = stored(rows.mapInArrow(partial(_pack_task, length, capacity, nearly_full, turn), rows.schema))
-        last = packed.filter("open").agg(F.max(task_of)).first()[0]
-        if not last:
-            return reduce(DataFrame.unionByName, [*done, packed]).drop("open")
-        done.append(packed.filter("not open"))
-        rows, turn = packed.filter("open").repartitionById(last // FAN_IN + 1, F.floor(task_of / FAN_IN).cast("int")), turn + 1
+    rows = items.drop("sequence_id", "offset").withColumn(length, checked)
+    # Until the plan is made, these columns hold an item's task and its number there.
+    rows = stored(rows.withColumns({"sequence_id": F.spark_partition_id(), "offset": _number(F.col(length), capacity)}))
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = rows.groupBy(F.col(length).alias("length"), F.col("sequence_id").alias("task")).agg(F.count("*").alias("n"))
+    # Stored: its size then tells whether the join needs a shuffle of the items.
+    tasks = stored(tasks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))))
+    counts = {row["length"]: row["n"] for row in tasks.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    place = _place(rows[length], rows["offset"] + tasks["before"], counts, capacity)
+    found = rows.join(tasks, (rows[length] == tasks["length"]) & (rows["sequence_id"] == tasks["task"]))
+    kept = [rows[name] for name in rows.columns if name not in ("sequence_id", "offset")]
+    return found.select(*kept, place["sequence_id"].alias("sequence_id"), place["offset"].alias("offset"))
