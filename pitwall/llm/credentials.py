@@ -1,7 +1,8 @@
 """Secrets in texts: fixed patterns, and a character convolutional network that adds what they miss.
 
 Every run of characters that could be a key is a candidate. The network reads the
-candidate with its surroundings and is trained on labelled findings; its threshold
+candidate with its surroundings, a long one in overlapping views of which the highest
+score counts, and is trained on labelled findings; its threshold
 is set on findings held back from training so that few secrets are missed.
 """
 
@@ -44,8 +45,8 @@ def candidates(text: str) -> list[tuple[str, int, int]]:
     return [("other", *match.span()) for match in _RUN.finditer(text) if _MIXED.search(match[0])]
 
 
-#: Characters before, of and after a candidate that the network reads.
-_BEFORE, _OWN, _AFTER = 20, 32, 8
+#: Characters before, of and after a candidate in one view, and from one view of it to the next.
+_BEFORE, _OWN, _AFTER, _STEP = 20, 32, 8, 8
 _ALPHABET = {c: i + 1 for i, c in enumerate("0123456789" + string.ascii_lowercase + string.ascii_uppercase + " _-+/=.:\"'@")}
 _WIDTH = 5
 
@@ -58,6 +59,11 @@ def _view(text: str, start: int, end: int) -> list[int]:
     return around[:_BEFORE] + [_ALPHABET.get(c, 0) + len(_ALPHABET) + 1 for c in own] + around[_BEFORE:]
 
 
+def _view_starts(start: int, end: int) -> list[int]:
+    """Where the views of a candidate begin; together they show all of it, the last one its end."""
+    return [*range(start, end - _OWN, _STEP), max(start, end - _OWN)]
+
+
 @dataclass
 class Network:
     """One convolution, pooled by maximum and mean, and a linear layer; with its calibration and threshold."""
@@ -80,6 +86,16 @@ class Network:
         raw = [self._forward(views[at : at + 1000])[2] for at in range(0, len(views), 1000)]
         return 1 / (1 + np.exp(-self.slope * np.concatenate([*raw, np.zeros(0)]) - self.shift))
 
+    def highest(self, texts: list[str], places: list[tuple[int, int, int]]) -> np.ndarray:
+        """The highest probability among the views of each place, a (text number, start, end)."""
+        views = [(at, row, start, end) for at, (row, first, end) in enumerate(places) for start in _view_starts(first, end)]
+        best = np.zeros(len(places))
+        for first in range(0, len(views), 1000):
+            some = views[first : first + 1000]
+            scores = self.probability(np.array([_view(texts[row], start, end) for _, row, start, end in some]))
+            np.maximum.at(best, [at for at, *_ in some], scores)
+        return best
+
     def learn(self, views: np.ndarray, labels: np.ndarray, rate: float) -> None:
         """One step down the gradient of the mean log loss."""
         maps, pooled, raw = self._forward(views)
@@ -100,6 +116,7 @@ def labelled_findings(rows: int = 1600, seed: int = 11) -> list[tuple[str, int,
     chance = random.Random(seed)
     pick = lambda letters, n: "".join(chance.choices(letters, k=n))
     everything, words = string.ascii_letters + string.digits, "build report final draft model image photo chapter section table invoice summary page user data".split()
+    more = "about world street garden music history people change weather project north school travel review health design price kitchen local support winter family video library author market question science".split()
     join = lambda mark, n: mark.join(chance.choices(words, k=n))
     secrets = [
         lambda: pick(everything, chance.randrange(20, 60)), lambda: pick(everything + "+/", 40), lambda: pick(everything + "-_", 32) + "=",
@@ -107,6 +124,7 @@ def labelled_findings(rows: int = 1600, seed: int = 11) -> list[tuple[str, int,
     ]
     others = [
         lambda: f"{join('_', 3)}_{pick(string.digits, 4)}", lambda: f"{join('-', 3)}-{pick(string.digits, 2)}", lambda: f"{join('/', 3)}/{pick(string.digits, 5)}", lambda: f"{join('', 3)}{pick(string.digits, 2)}",
+        lambda: chance.choice("/-_=").join(chance.choices(words + more, k=chance.randrange(4, 12))) + chance.choice("/-_=") + pick(string.digits, chance.randrange(1, 5)),
         lambda: f"2024-05-{pick('012', 2)}T{pick('01', 2)}-{pick('012345', 2)}Z", lambda: f"{join('', 2).upper()}-{pick(string.digits, 8)}", lambda: join("=", 2) + pick(string.digits, 1) + join("", 2),
     ]
     lead = ["see", "the file", "uses", "with", "key", "auth", "bearer", "credential:", "access", "login", "page", "id", "open", "called"]
@@ -122,25 +140,29 @@ def labelled_findings(rows: int = 1600, seed: int = 11) -> list[tuple[str, int,
 def fit_network(table: list[tuple[str, int, int, int]], recall: float = 0.98, rounds: int = 16, filters: int = 24, seed: int = 3) -> Network:
     """Train on four fifths of the findings; calibrate on the rest.
 
-    The threshold is the highest that still finds ``recall`` of the secrets held back.
+    The threshold is the highest up to even odds that still finds ``recall`` of the secrets held back.
     """
     chance = np.random.default_rng(seed)
-    views = np.array([_view(text, start, end) for text, start, end, _ in table])
-    labels = np.array([label for *_, label in table], float)
-    held, rest = np.arange(len(table)) % 5 == 0, np.flatnonzero(np.arange(len(table)) % 5)
+    starts = [_view_starts(start, end) for _, start, end, _ in table]
+    views = np.array([_view(text, at, end) for (text, _, end, _), own in zip(table, starts) for at in own])
+    owner = np.repeat(np.arange(len(table)), [len(own) for own in starts])
+    truth = np.array([label for *_, label in table], float)
+    labels, rest = truth[owner], np.flatnonzero(owner % 5)
     network = Network(chance.normal(0, 0.1, (_WIDTH, 2 * (len(_ALPHABET) + 1), filters)), chance.normal(0, 0.1, 2 * filters), np.zeros(1))
     for turn in range(rounds):
         chance.shuffle(rest)
         for at in range(0, len(rest), 32):
             some = rest[at : at + 32]
             network.learn(views[some], labels[some], 0.5 * (1 - turn / rounds))
-    raw = network._forward(views[held])[2]
+    held = owner % 5 == 0
+    raw = np.maximum.reduceat(network._forward(views[held])[2], np.unique(owner[held], return_index=True)[1])
+    labels = truth[::5]
     for _ in range(300):
-        off = 1 / (1 + np.exp(-network.slope * raw - network.shift)) - labels[held]
+        off = 1 / (1 + np.exp(-network.slope * raw - network.shift)) - labels
         network.slope -= 0.1 * float((off * raw).mean())
         network.shift -= 0.1 * float(off.mean())
-    scores = np.sort(network.probability(views[held & (labels == 1)]))
-    network.threshold = float(scores[math.floor((1 - recall) * len(scores))])
+    scores = np.sort(1 / (1 + np.exp(-network.slope * raw[labels == 1] - network.shift)))
+    network.threshold = min(0.5, float(scores[math.floor((1 - recall) * len(scores))]))
     return network
 
 
@@ -148,9 +170,8 @@ def _all_spans(network: Network, texts: list[str | None]) -> pa.Array:
     texts = [text or "" for text in texts]
     fixed = [pattern_spans(text) for text in texts]
     open_ = [(row, span) for row, text in enumerate(texts) for span in uncovered(candidates(text), fixed[row])]
-    views = np.array([_view(texts[row], start, end) for row, (_, start, end) in open_]).reshape(len(open_), _BEFORE + _OWN + _AFTER)
     result = [[(*span, True) for span in spans] for spans in fixed]
-    for (row, span), score in zip(open_, network.probability(views)):
+    for (row, span), score in zip(open_, network.highest(texts, [(row, start, end) for row, (_, start, end) in open_])):
         if score >= network.threshold:
             result[row].append((*span, False))
     return spans_array([sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]))) for spans in result])
