@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.texts import SPANS, per_text, spans_array, uncovered
+from pitwall.llm.texts import SPANS, per_text, spans_array
 
 #: Kinds of findings in their order; the last is what only the network finds.
 KINDS = ("assign", "access", "hex", "other")
@@ -29,6 +29,7 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_SIGN = re.compile(r"[A-Za-z0-9]")
 _MIXED = re.compile(r"[A-Za-z].*[0-9]|[0-9].*[A-Za-z]")
 
 
@@ -45,6 +46,24 @@ def candidates(text: str) -> list[tuple[str, int, int]]:
     return [("other", *match.span()) for match in _RUN.finditer(text) if _MIXED.search(match[0])]
 
 
+def open_parts(runs: list[tuple[str, int, int]], fixed: list[tuple[str, int, int]]) -> list[tuple[int, int, int]]:
+    """The stretches of the runs outside all fixed findings, as (number of the run, start, end).
+
+    Both lists are in order of their starts.
+    """
+    found, at, reach = [], 0, 0
+    for run, (_, start, end) in enumerate(runs):
+        last = max(start, reach)
+        while at < len(fixed) and fixed[at][1] < end:
+            if fixed[at][1] > last:
+                found.append((run, last, fixed[at][1]))
+            reach = max(reach, fixed[at][2])
+            last, at = max(last, reach), at + 1
+        if last < end:
+            found.append((run, last, end))
+    return found
+
+
 #: Characters before, of and after a candidate in one view, and from one view of it to the next.
 _BEFORE, _OWN, _AFTER, _STEP = 20, 32, 8, 8
 _ALPHABET = {c: i + 1 for i, c in enumerate("0123456789" + string.ascii_lowercase + string.ascii_uppercase + " _-+/=.:\"'@")}
@@ -169,18 +188,21 @@ def fit_network(table: list[tuple[str, int, int, int]], recall: float = 0.98, ro
 def _all_spans(network: Network, texts: list[str | None]) -> pa.Array:
     texts = [text or "" for text in texts]
     fixed = [pattern_spans(text) for text in texts]
-    open_ = [(row, span) for row, text in enumerate(texts) for span in uncovered(candidates(text), fixed[row])]
+    runs = [candidates(text) for text in texts]
+    # A stretch without letters and digits, such as the dash after a number, can't be secret.
+    parts = [(row, *part) for row, text in enumerate(texts) for part in open_parts(runs[row], fixed[row]) if _SIGN.search(text, part[1], part[2])]
+    scores = network.highest(texts, [(row, start, end) for row, _, start, end in parts])
     result = [[(*span, True) for span in spans] for spans in fixed]
-    for (row, span), score in zip(open_, network.highest(texts, [(row, start, end) for row, (_, start, end) in open_])):
-        if score >= network.threshold:
-            result[row].append((*span, False))
+    for row, run in sorted({(row, run) for (row, run, *_), score in zip(parts, scores) if score >= network.threshold}):
+        result[row].append((*runs[row][run], False))
     return spans_array([sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]))) for spans in result])
 
 
 def secrets(text: Column | str, network: Network | None = None) -> Column:
     """All secrets of each whole text as spans of KINDS, by start and then kind.
 
-    ``by_pattern`` tells the fixed findings from those that the network adds. Without
+    ``by_pattern`` tells the fixed findings from those that the network adds. The
+    network judges what fixed findings leave of a run, and adds the whole run. Without
     a ``network``, one is trained on ``labelled_findings``. Null and empty texts have no spans.
     """
     return per_text(partial(_all_spans, network or fit_network(labelled_findings())), SPANS)(text)
