@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -65,6 +66,8 @@ _TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|[^\w\s]|[\d_]")
 #: What the field looks at: the surroundings of digits, address signs and spelt-out ones.
 _CLUE = re.compile(r"[0-9@]|[(\[]at[)\]]| at \w+ dot ")
 _AROUND = 48
+#: Tokens, with the padding of shorter windows, that are decoded together; a longer window is decoded alone.
+_TOGETHER = 400_000
 
 
 def _windows(text: str) -> list[tuple[int, int]]:
@@ -75,8 +78,7 @@ def _windows(text: str) -> list[tuple[int, int]]:
             found[-1][1] = end
         else:
             found.append([start, end])
-    # Pieces of one length bound the work on a text full of digits.
-    return [(at, min(at + 400, end)) for start, end in found for at in range(start, end, 400)]
+    return [(start, end) for start, end in found]
 
 
 def _shape(token: str) -> str:
@@ -87,16 +89,16 @@ def _shape(token: str) -> str:
     return token
 
 
-def _features(tokens: list[re.Match]) -> list[list[str]]:
+def _features(tokens: list[re.Match]) -> Iterator[list[str]]:
     shapes = ["^^", "^", *(_shape(token[0]) for token in tokens), "$", "$$"]
     glued = [a.end() == b.start() for a, b in zip(tokens, tokens[1:])]
     glued = [False, *glued, False]
-    return [
+    return (
         ["bias", f"0{shapes[i + 2]}", f"-1{shapes[i + 1]}", f"+1{shapes[i + 3]}", f"-2{shapes[i]}{shapes[i + 1]}", f"+2{shapes[i + 3]}{shapes[i + 4]}",
          f"w{token[0].lower()}", f"p{tokens[i - 1][0].lower() if i else ''}", f"n{tokens[i + 1][0].lower() if i + 1 < len(tokens) else ''}",
          f"g{glued[i]}{glued[i + 1]}{shapes[i + 2]}"]
         for i, token in enumerate(tokens)
-    ]
+    )
 
 
 @dataclass
@@ -119,16 +121,16 @@ class Field:
     def decode(self, windows: list[list[re.Match]]) -> list[np.ndarray]:
         """The most likely labels of each window's tokens, by Viterbi over all windows together."""
         scores, lengths = self.scores(windows)
-        best, came = scores[:, :1].sum(axis=1), []
+        best, came = scores[:, :1].sum(axis=1), np.zeros((scores.shape[1], len(windows), len(self.move)), np.int8)
         for at in range(1, scores.shape[1]):
             through = best[:, :, None] + self.move
             going = (at < lengths)[:, None]
-            came.append(np.where(going, through.argmax(axis=1), np.arange(len(self.move))))
+            came[at] = np.where(going, through.argmax(axis=1), np.arange(len(self.move)))
             best = np.where(going, through.max(axis=1) + scores[:, at], best)
-        labels = [best.argmax(axis=1)]
-        for back in reversed(came):
-            labels.append(back[np.arange(len(windows)), labels[-1]])
-        path = np.stack(labels[::-1], axis=1)
+        path = np.zeros((len(windows), scores.shape[1]), np.int8)
+        path[:, -1] = best.argmax(axis=1)
+        for at in range(scores.shape[1] - 1, 0, -1):
+            path[:, at - 1] = came[at, np.arange(len(windows)), path[:, at]]
         return [path[row, :length] for row, length in enumerate(lengths)]
 
 
@@ -168,7 +170,7 @@ def labelled_examples(seed: int = 5) -> list[tuple[str, list[tuple[str, int, int
 def fit_field(table: list[tuple[str, list[tuple[str, int, int]]]], steps: int = 60, ridge: float = 1e-3) -> Field:
     """Fit the field to a small labelled table by gradient ascent on its likelihood."""
     windows = [list(_TOKEN.finditer(text)) for text, _ in table]
-    named = [_features(tokens) for tokens in windows]
+    named = [list(_features(tokens)) for tokens in windows]
     features = {name: i for i, name in enumerate(sorted({name for tokens in named for names in tokens for name in names}))}
     states, longest = len(KINDS) + 1, max(map(len, windows))
     lengths = np.array([len(tokens) for tokens in windows])
@@ -207,12 +209,25 @@ def fit_field(table: list[tuple[str, list[tuple[str, int, int]]]], steps: int =
     return field
 
 
+def _alike(lengths: list[int]) -> Iterator[list[int]]:
+    """The numbers of the windows in groups of similar length, each of bounded size with its padding."""
+    group: list[int] = []
+    for at in sorted(range(len(lengths)), key=lengths.__getitem__):
+        if group and (len(group) + 1) * lengths[at] > _TOGETHER:
+            yield group
+            group = []
+        group.append(at)
+    if group:
+        yield group
+
+
 def _learned_spans(field: Field, texts: list[str]) -> list[list[tuple[str, int, int]]]:
     places = [(row, start, end) for row, text in enumerate(texts) for start, end in _windows(text)]
     windows = [list(_TOKEN.finditer(texts[row], start, end)) for row, start, end in places]
     found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
-    for at in range(0, len(windows), 2000):
-        for (row, _, _), tokens, labels in zip(places[at:], windows[at : at + 2000], field.decode(windows[at : at + 2000])):
+    for group in _alike([len(tokens) for tokens in windows]):
+        for at, labels in zip(group, field.decode([windows[at] for at in group])):
+            row, tokens = places[at][0], windows[at]
             cuts = [0, *(np.flatnonzero(np.diff(labels)) + 1), len(labels)]
             for first, end in zip(cuts, cuts[1:]):
                 if end > first and labels[first]:
