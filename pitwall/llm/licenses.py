@@ -2,7 +2,8 @@
 
 Text and notice are anchored at words that occur once in both. The longest run of
 anchors in the same order is kept, and the gaps between them are aligned in the
-same way. The share of the notice's words that find a partner is its coverage.
+same way. The share of the notice's words that find a partner is its coverage. The
+words that name the licence and its version must all find one.
 """
 
 from __future__ import annotations
@@ -40,6 +41,31 @@ _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 _CLUE = re.compile(r"licen[sc]ed?|reserved|permission|redistribution", re.IGNORECASE)
 
 
+#: Words of a short notice that may be missing; the others name the licence.
+_PLAIN = frozenset("a all an and are code distributed file in is it licence licensed license made of or project released rights software terms the this under version work".split())
+_SHORT = 15
+#: Words that name a licence in a longer notice, beside version numbers.
+_NAMES = frozenset("affero apache bsd cc commons creative eclipse gnu isc lesser library mit mozilla unlicense".split())
+#: Within a notice that names its licence, each of these words makes it another one.
+_CHANGES = frozenset("affero lesser library nc nd sa noncommercial noderivatives noderivs sharealike".split())
+
+
+def naming(notice: list[str]) -> set[int]:
+    """Places of the words that name the notice's licence and version."""
+    if len(notice) <= _SHORT:
+        return {at for at, word in enumerate(notice) if word not in _PLAIN}
+    return {at for at, word in enumerate(notice) if word in _NAMES or word[0].isdigit()}
+
+
+def _same_license(pairs: list[tuple[int, int]], text: list[str], names: set[int]) -> bool:
+    """Whether all names of the notice align and no word between them makes it another licence."""
+    if not names:
+        return True
+    aligned = {at for at, _ in pairs}
+    return names <= {there for _, there in pairs} and not any(
+        text[at] in _CHANGES and at not in aligned for at in range(pairs[0][0], pairs[-1][0]))
+
+
 def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest subsequence of pairs, sorted by the first number, in which the second rises too."""
     tops: list[int] = []
@@ -84,6 +110,7 @@ def _find(notices: dict[str, str], coverage: float, text: str | None) -> list[di
     found = []
     for order, (name, notice) in enumerate(notices.items()):
         wanted = [word.lower() for word in _WORD.findall(notice)]
+        names = naming(wanted)
         done = 0
         for clue in clues:
             at = bisect_left(starts, clue + 1) - 1
@@ -92,7 +119,7 @@ def _find(notices: dict[str, str], coverage: float, text: str | None) -> list[di
             first = max(done, at - len(wanted))
             pairs = align(lower[first : at + len(wanted)], wanted, first)
             share = len(pairs) / len(wanted)
-            if share >= coverage:
+            if share >= coverage and _same_license(pairs, lower, names):
                 done = pairs[-1][0] + 1
                 found.append((-share, -len(wanted), order, {"license": name, "coverage": share, "start": starts[pairs[0][0]], "end": words[pairs[-1][0]].end()}))
     kept: list[dict] = []
@@ -112,7 +139,8 @@ def _scan(notices: dict[str, str], coverage: float, texts: list[str | None]) ->
 def license_notices(text: Column | str, notices: dict[str, str] = NOTICES, coverage: float = 0.8) -> Column:
     """The licence notices of each whole text: ``license``, ``coverage``, ``start`` and ``end``, in order.
 
-    A notice counts if at least ``coverage`` of its words align. Where several fit
+    A notice counts if at least ``coverage`` of its words align, among them all that
+    name the licence and its version. Where several fit
     one place the best covered is kept, then the longest, then the first of
     ``notices``. Null and empty texts have none.
     """
