@@ -12,13 +12,19 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from functools import partial
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import Column
 
 from pitwall.llm.texts import per_text
 
-#: Short notices by licence, as authors put them into their texts.
+_GNU = (
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, "
+    "either version {} of the License, or (at your option) any later version."
+)
+_TEXTS = files(__package__) / "license_texts"
+#: Notices by licence, as authors put them into their texts: short ones, file headers, and whole licence texts.
 NOTICES = {
     "apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "mit": "Released under the MIT License.",
@@ -35,15 +41,40 @@ NOTICES = {
     "bsd-grant": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."
     ),
+    "bsd": "Released under the BSD License.",
+    "isc": "Released under the ISC License.",
+    "gpl-2.0": "This work is licensed under the GNU General Public License, version 2.",
+    "lgpl-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "lgpl-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "agpl-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "mpl-2.0": "Licensed under the Mozilla Public License, Version 2.0.",
+    "cc-by-nd-4.0": "Licensed under CC BY-ND 4.0.",
+    "cc-by-nc-sa-4.0": "Licensed under CC BY-NC-SA 4.0.",
+    "cc-by-nc-nd-4.0": "Licensed under CC BY-NC-ND 4.0.",
+    "gpl-2.0-header": _GNU.format("General Public License", "2"),
+    "gpl-3.0-header": _GNU.format("General Public License", "3"),
+    "lgpl-2.1-header": _GNU.format("Lesser General Public License", "2.1"),
+    "lgpl-3.0-header": _GNU.format("Lesser General Public License", "3"),
+    "agpl-3.0-header": _GNU.format("Affero General Public License", "3"),
+    "mpl-2.0-header": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
+        "with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
+    ),
+    "agpl-3.0-title": (
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007. Copyright (C) 2007 Free Software Foundation, Inc. "
+        "Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed."
+    ),
+    **{
+        f"{name}-text": (_TEXTS / f"{name}.txt").read_text("utf-8")
+        for name in ("gpl-2.0", "gpl-3.0", "lgpl-2.1", "lgpl-3.0", "mpl-2.0", "apache-2.0", "cc0-1.0", "isc", "unlicense")
+    },
 }
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
-#: Every notice has one of these words; only their surroundings are aligned.
-_CLUE = re.compile(r"licen[sc]ed?|reserved|permission|redistribution", re.IGNORECASE)
-
-
 #: Words of a short notice that may be missing; the others name the licence.
 _PLAIN = frozenset("a all an and are code distributed file in is it licence licensed license made of or project released rights software terms the this under version work".split())
 _SHORT = 15
+#: A whole licence text names itself within its first words; further on it may name others.
+_TITLE, _LONG = 10, 100
 #: Words that name a licence in a longer notice, beside version numbers.
 _NAMES = frozenset("affero apache bsd cc commons creative eclipse gnu isc lesser library mit mozilla unlicense".split())
 #: Within a notice that names its licence, each of these words makes it another one.
@@ -54,16 +85,18 @@ def naming(notice: list[str]) -> set[int]:
     """Places of the words that name the notice's licence and version."""
     if len(notice) <= _SHORT:
         return {at for at, word in enumerate(notice) if word not in _PLAIN}
-    return {at for at, word in enumerate(notice) if word in _NAMES or word[0].isdigit()}
+    return {at for at, word in enumerate(notice[: _TITLE if len(notice) > _LONG else None]) if word in _NAMES or word[0].isdigit()}
 
 
 def _same_license(pairs: list[tuple[int, int]], text: list[str], names: set[int]) -> bool:
     """Whether all names of the notice align and no word between them makes it another licence."""
     if not names:
         return True
-    aligned = {at for at, _ in pairs}
-    return names <= {there for _, there in pairs} and not any(
-        text[at] in _CHANGES and at not in aligned for at in range(pairs[0][0], pairs[-1][0]))
+    aligned = {there: at for at, there in pairs}
+    if not names <= aligned.keys():
+        return False
+    own, last = set(aligned.values()), aligned[max(names)]
+    return not any(text[at] in _CHANGES and at not in own for at in range(pairs[0][0], last))
 
 
 def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -99,29 +132,57 @@ def align(text: list[str], notice: list[str], text_from: int = 0, notice_from: i
     return found
 
 
-def _find(notices: dict[str, str], coverage: float, text: str | None) -> list[dict]:
-    """The notices of one text, the best covered first where several fit one place."""
+class Notice:
+    """A notice's words, which of them name its licence, and how many may be missing."""
+
+    def __init__(self, name: str, text: str, coverage: float):
+        self.name, self.words = name, [word.lower() for word in _WORD.findall(text)]
+        self.names, self.counts = naming(self.words), Counter(self.words)
+        self.required = {self.words[at] for at in self.names}
+        self.missing = next(n for n in range(len(self.words), -1, -1) if len(self.words) - n >= coverage * len(self.words))
+
+    def possible(self, present: set[str]) -> bool:
+        """Whether a text of these words can hold the notice."""
+        return self.required <= present and sum(self.counts[word] for word in self.counts.keys() - present) <= self.missing
+
+    def clues(self, places: dict[str, list[int]]) -> list[int]:
+        """Places in a text of the rarest words of which the notice can't lack all."""
+        if self.required:
+            return min((places[word] for word in self.required), key=len)
+        found, left = [], self.missing
+        for word in sorted(self.counts, key=lambda word: len(places.get(word, ()))):
+            found += places.get(word, ())
+            left -= self.counts[word]
+            if left < 0:
+                break
+        return sorted(found)
+
+
+def _find(notices: list[Notice], coverage: float, text: str | None) -> list[dict]:
+    """The notices of one text, the one with most aligned words where several fit one place."""
     text = text or ""
-    clues = [match.start() for match in _CLUE.finditer(text)]
-    if not clues:
+    lower = [word.lower() for word in _WORD.findall(text)]
+    present = set(lower)
+    notices = [notice for notice in notices if notice.possible(present)]
+    if not notices:
         return []
     words = list(_WORD.finditer(text))
-    lower, starts = [word[0].lower() for word in words], [word.start() for word in words]
+    places: dict[str, list[int]] = {}
+    for at, word in enumerate(lower):
+        places.setdefault(word, []).append(at)
     found = []
-    for order, (name, notice) in enumerate(notices.items()):
-        wanted = [word.lower() for word in _WORD.findall(notice)]
-        names = naming(wanted)
-        done = 0
-        for clue in clues:
-            at = bisect_left(starts, clue + 1) - 1
+    for order, notice in enumerate(notices):
+        size, done = len(notice.words), 0
+        for at in notice.clues(places):
             if at < done:
                 continue
-            first = max(done, at - len(wanted))
-            pairs = align(lower[first : at + len(wanted)], wanted, first)
-            share = len(pairs) / len(wanted)
-            if share >= coverage and _same_license(pairs, lower, names):
+            first = max(done, at - size)
+            pairs = align(lower[first : at + size], notice.words, first)
+            share = len(pairs) / size
+            if pairs and share >= coverage and _same_license(pairs, lower, notice.names):
                 done = pairs[-1][0] + 1
-                found.append((-share, -len(wanted), order, {"license": name, "coverage": share, "start": starts[pairs[0][0]], "end": words[pairs[-1][0]].end()}))
+                place = {"start": words[pairs[0][0]].start(), "end": words[pairs[-1][0]].end()}
+                found.append((-len(pairs), -share, order, {"license": notice.name, "coverage": share, **place}))
     kept: list[dict] = []
     for *_, one in sorted(found, key=lambda entry: entry[:3]):
         if all(one["end"] <= other["start"] or other["end"] <= one["start"] for other in kept):
@@ -133,7 +194,8 @@ _TYPE = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64())
 
 
 def _scan(notices: dict[str, str], coverage: float, texts: list[str | None]) -> pa.Array:
-    return pa.array([_find(notices, coverage, text) for text in texts], _TYPE)
+    known = [Notice(name, notice, coverage) for name, notice in notices.items() if _WORD.search(notice)]
+    return pa.array([_find(known, coverage, text) for text in texts], _TYPE)
 
 
 def license_notices(text: Column | str, notices: dict[str, str] = NOTICES, coverage: float = 0.8) -> Column:
@@ -141,7 +203,7 @@ def license_notices(text: Column | str, notices: dict[str, str] = NOTICES, cover
 
     A notice counts if at least ``coverage`` of its words align, among them all that
     name the licence and its version. Where several fit
-    one place the best covered is kept, then the longest, then the first of
-    ``notices``. Null and empty texts have none.
+    one place the one with most aligned words is kept, then the best covered, then the
+    first of ``notices``. Null and empty texts have none.
     """
     return per_text(partial(_scan, notices, coverage), "array<struct<license:string,coverage:double,start:int,end:int>>")(text)
