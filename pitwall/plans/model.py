@@ -3,7 +3,7 @@
 Features are built with Spark windows and joins over the results fact:
 
 * ``grid_position`` of the entry (pit-lane starts, grid 0, are kept; they
-  carry their own indicator);
+  carry their own indicator, as do entries whose grid is unknown);
 * the team's mean finishing place in the previous season;
 * the driver's mean finishing place over its previous five classified races
   (a window per driver, bounded by the races it entered).
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FORM_RACES = 5
-FEATURES = ["grid_position", "pit_lane_start", "team_prev_mean", "driver_form"]
+FEATURES = ["grid_filled", "grid_unknown", "pit_lane_start", "team_prev_mean", "driver_form"]
 
 
 def finish_features(fact: DataFrame) -> DataFrame:
@@ -30,7 +30,6 @@ def finish_features(fact: DataFrame) -> DataFrame:
     races = fact.where(
         (F.col("session_type") == "RACE")
         & F.col("finish_position").isNotNull()
-        & F.col("grid_position").isNotNull()
     )
     team_season = races.groupBy("constructor_id", "season").agg(
         F.avg("finish_position").alias("team_prev_mean")
@@ -53,7 +52,8 @@ def finish_features(fact: DataFrame) -> DataFrame:
         "driver_id",
         "constructor_id",
         F.col("grid_position").cast("double").alias("grid_position"),
-        (F.col("grid_position") == 0).cast("double").alias("pit_lane_start"),
+        F.col("grid_position").isNull().cast("double").alias("grid_unknown"),
+        F.col("grid_position").eqNullSafe(0).cast("double").alias("pit_lane_start"),
         F.col("team_prev_mean").cast("double").alias("team_prev_mean"),
         F.col("driver_form").cast("double").alias("driver_form"),
         F.col("finish_position").cast("double").alias("label"),
@@ -61,10 +61,10 @@ def finish_features(fact: DataFrame) -> DataFrame:
 
 
 def train(features: DataFrame, cutoff_season: int) -> PipelineModel:
-    """Fit on seasons before ``cutoff_season``; missing history is imputed."""
+    """Fit on seasons before ``cutoff_season``; missing history and grids are imputed."""
     imputer = Imputer(
-        inputCols=["team_prev_mean", "driver_form"],
-        outputCols=["team_prev_mean", "driver_form"],
+        inputCols=["grid_position", "team_prev_mean", "driver_form"],
+        outputCols=["grid_filled", "team_prev_mean", "driver_form"],
         strategy="mean",
     )
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
@@ -74,7 +74,10 @@ def train(features: DataFrame, cutoff_season: int) -> PipelineModel:
 
 
 def evaluate(model: PipelineModel, features: DataFrame, cutoff_season: int) -> DataFrame:
-    """Held-out error per later season, against always guessing the training mean."""
+    """Held-out error per later season, against always guessing the training mean.
+
+    The error of guessing the grid place is over the entries whose grid is known.
+    """
     train_mean = (
         features.where(F.col("season") < cutoff_season)
         .agg(F.avg("label").alias("m"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.jobs import analytics, core
+from pitwall.plans import model
 from tests.conftest import data_root
 
 
@@ -73,3 +74,14 @@ def test_model_beats_guessing_the_mean_on_held_out_seasons(spark, sf01):
     model_err = sum(r["mae_model"] * r["entries"] for r in metrics) / total
     mean_err = sum(r["mae_mean_guess"] * r["entries"] for r in metrics) / total
     assert model_err < 0.8 * mean_err
+
+
+def test_model_keeps_entries_without_a_grid(spark):
+    rows = [(2000 + n // 5, n % 5 + 1, "d", "t", "RACE", n % 7 + 1, None if n % 5 == 1 else n % 4) for n in range(20)]
+    fact = spark.createDataFrame(rows, "season int, round int, driver_id string, constructor_id string, session_type string, finish_position int, grid_position int")
+    features = model.finish_features(fact)
+    found = {(row["season"], row["round"]): row for row in features.collect()}
+    assert len(found) == 20
+    assert found[2000, 3]["driver_form"] == 1.5 and found[2001, 1]["team_prev_mean"] == 3.0
+    assert [found[2000, n]["grid_unknown"] for n in (1, 2, 3)] == [0, 1, 0]
+    assert sum(row["entries"] for row in model.evaluate(model.train(features, 2003), features, 2003).collect()) == 5
