@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import contamination, credentials, language, licenses, near_duplicates, packing, private_data, quality, tokens, toxicity
+from pitwall.llm import contamination, credentials, importance, language, licenses, near_duplicates, packing, private_data, quality, search, sharding, tokens, toxicity
 from pitwall.llm.texts import fold, span_list
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -106,3 +106,22 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
     found = _table(spark, tables_dir, "documents").select("doc_id", n_bytes, tokens.token_count("text", tokenizer_file()).alias("n_tokens"))
     return found.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def document_shards(spark: SparkSession, tables_dir: str, shards: int = 16) -> DataFrame:
+    """Every document's place in shards of even size; equal texts lie together, apart from where a shard ends."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("order"))
+    return sharding.shard(docs, shards, F.col("size"), [F.col("order"), F.col("doc_id")]).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def importance_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark, and the twentieth of them drawn by it."""
+    return importance.importance_draw(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best."""
+    return search.ranked_search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
