@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.jobs.layers import Layers
-from pitwall.plans import nationalities, orphans, seasons, standings
+from pitwall.plans import cube, deliveries, nationalities, orphans, seasons, standings
 from pitwall.plans.refresh import CONSTRUCTOR_STANDINGS_VIEW, DRIVER_STANDINGS_VIEW
 from pitwall.plans.silver import SILVER_BUILDERS
 from pitwall.session import work_dir
@@ -144,6 +144,23 @@ def refresh_changed_seasons(
     return rows.withColumn("rebuilt", F.col("season").isin(rebuilt))
 
 
+def season_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals for every combination of season, region, team and session."""
+    feeds = FeedTables(spark, tables_dir)
+    lookup = nationalities.unique_lookup(feeds.lookup(), feeds.table("drivers"), feeds.table("constructors"))
+    versions = deliveries.latest_versions(feeds.table("results"), feeds.table("sprints"))
+    return _table(cube.season_cube(versions, cube.driver_regions(feeds.table("drivers"), lookup)), "gold.season_cube")
+
+
+def standings_from_changes(spark: SparkSession, tables_dir: str, since: datetime = DEFAULT_SINCE) -> DataFrame:
+    """Store the standings of the files up to ``since``, take in the later ones, and return whose record changed."""
+    feeds = FeedTables(spark, tables_dir)
+    results, sprints = feeds.table("results"), feeds.table("sprints")
+    before, names = F.col("file_time") <= since, ("gold.driver_totals", "gold.result_versions")
+    deliveries.store_standings(results.where(before), sprints.where(before), *names, work_dir(spark, "tables"))
+    return deliveries.take_in(results.where(~before), sprints.where(~before), *names)
+
+
 def driver_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Season driver standings, ranked by points then wins, as the view over the gold tables gives them."""
     fact_results(spark, tables_dir)

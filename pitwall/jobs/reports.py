@@ -6,14 +6,20 @@ returns the report as a DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from pitwall.jobs.layers import Layers
-from pitwall.plans import corrections, ratings, reports
+from pitwall.plans import connections, corrections, deliveries, eras, ratings, reports, titles
+from pitwall.session import stored
 
 # The race a classification page opens on when none is chosen.
 DEFAULT_RACE = (2024, 1)
+# The last day of each quarter, for which earlier standings are compared.
+DEFAULT_DAYS = [date(year, month, day) for year in (2025, 2026) for month, day in ((3, 31), (6, 30), (9, 30), (12, 31))]
 
 
 def season_top_n(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -63,6 +69,29 @@ def corrections_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corrections.corrections_impact(feeds.table("results"), feeds.table("sprints"))
 
 
+def standings_as_known_on(spark: SparkSession, tables_dir: str, days: Sequence[date] = DEFAULT_DAYS) -> DataFrame:
+    """Every season's driver standings as the files delivered by given days gave them."""
+    feeds = Layers(spark, tables_dir).feeds
+    return deliveries.standings_as_known_on(feeds.table("results"), feeds.table("sprints"), days)
+
+
+def title_decided_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The round at which each season's driver and team championship was decided."""
+    feeds = Layers(spark, tables_dir).feeds
+    versions = deliveries.latest_versions(feeds.table("results"), feeds.table("sprints"))
+    return titles.title_decided_round(stored(versions, "versions"))
+
+
+def driver_connections(spark: SparkSession, tables_dir: str, driver: str | None = None) -> DataFrame:
+    """The shortest chain of teammates from one driver, by default the most successful, to every other."""
+    return connections.driver_connections(Layers(spark, tables_dir).feeds.table("results"), driver)
+
+
+def team_eras(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team's history split into eras of steady strength."""
+    return eras.team_eras(Layers(spark, tables_dir).feeds.table("results"))
+
+
 def driver_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every driver rated apart from the cars it drove."""
     return ratings.driver_ratings(Layers(spark, tables_dir).silver("results"))

@@ -12,7 +12,7 @@ from pitwall.operators.ranking import rank_within
 _KEY = ["season", "round", "driverId", "constructorId"]
 
 
-def _version(arrival: Column) -> Column:
+def version_by(arrival: Column) -> Column:
     """The delivered outcome with the least ``arrival``; of several the best place, then the most points."""
     place, points = F.col("position"), F.col("points")
     return F.min(
@@ -35,7 +35,7 @@ def result_versions(feed: DataFrame) -> DataFrame:
     return (
         require_keys(feed, _KEY)
         .groupBy(*_KEY)
-        .agg(_version(arrival).alias("first"), _version(-arrival).alias("final"))
+        .agg(version_by(arrival).alias("first"), version_by(-arrival).alias("final"))
     )
 
 

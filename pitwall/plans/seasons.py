@@ -42,9 +42,5 @@ def refresh_seasons(
     touched = sorted(season for (season,) in arrived[0].union(arrived[1]).distinct().collect())
     if touched:
         of_these = F.col("season").isin(touched)
-        location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
-        writer = _fact(results.where(of_these), sprints.where(of_these)).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(location)
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        spark.catalog.refreshTable(name)
+        sinks.replace_partitions(_fact(results.where(of_these), sprints.where(of_these)), name, "season")
     return touched

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a deployment should start the session with. They are applied by
 # whoever builds the session; the library never changes a running session's
@@ -44,6 +44,16 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/pitwall/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a folder of its own below the checkpoint root and read it back.
+
+    What is read later then survives lost executors, and Spark knows its size.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """Hadoop FileSystem and Path objects for ``path`` (driver side only)."""
     jvm = spark._jvm

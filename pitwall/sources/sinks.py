@@ -45,6 +45,16 @@ def write_overwrite(
     return int(rows.get["rows"])
 
 
+def replace_partitions(df: DataFrame, name: str, partition_by: str) -> None:
+    """Replace those partitions of table ``name`` that ``df`` has rows for; the others stay as they are."""
+    spark = df.sparkSession
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition_by).parquet(location)
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(name)
+
+
 def write_create_only(df: DataFrame, name: str, warehouse: str, fmt: str = "parquet") -> None:
     """Create table ``name``, failing if it already exists."""
     spark = df.sparkSession
