@@ -10,7 +10,7 @@ from pitwall.llm.texts import stored
 
 def _towards_least(edges: DataFrame) -> DataFrame:
     """Each (u, v) with ``low``, the least v of its u."""
-    least = edges.groupBy("u").agg(F.min("v").alias("low"))
+    least = stored(edges.groupBy("u").agg(F.min("v").alias("low")))  # Spark splits a hub only if this side is stored
     return edges.join(least, "u")
 
 

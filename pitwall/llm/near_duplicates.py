@@ -4,8 +4,9 @@ Every text gets a 64-bit fingerprint. Two fingerprints link when few bits differ
 and linked documents form a component. The search embeds a fingerprint as the bit
 counts of its 32 two-bit segments: the Manhattan distance of two embeddings never
 exceeds the number of differing bits, so it bounds the search from below. A grid
-over groups of segments brings close embeddings together, and the fingerprints of
-a grid cell are then compared exactly.
+over groups of segments brings close embeddings together. Within a cell only pairs
+with a small enough Manhattan distance are compared exactly. Large cells are dealt
+out as pairs of blocks, so that no task holds one whole.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ _LANES = np.arange(8) * 256
 SPARE_AXES = 3
 #: Cells up to this size are compared together, larger ones each by itself.
 SMALL_CELL = 32
+#: Cells beyond this size are split into blocks of about half of it.
+SPLIT_CELL = 50_000
 _LOW_BITS = 0x5555555555555555
 
 
@@ -70,15 +73,32 @@ def grid_masks(distance: int) -> list[int]:
     return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
 
 
+def _counted(points: np.ndarray) -> np.ndarray:
+    """The bit counts of all segments, 0, 1 or 2 each, written as so many ones.
+
+    The Manhattan distance of two points is then the number of differing bits.
+    """
+    points = points.view(np.uint64)
+    next_bit, low = points >> np.uint64(1), np.uint64(_LOW_BITS)
+    return (points | next_bit) & low | (points & next_bit & low) << np.uint64(1)
+
+
+def _close(points: np.ndarray, counts: np.ndarray, one: np.ndarray | int, other: np.ndarray, distance: int) -> np.ndarray:
+    """Which pairs of row numbers are close: first by Manhattan distance, the rest bit by bit."""
+    near = np.bitwise_count(counts[one] ^ counts[other]) <= distance
+    near[near] = np.bitwise_count((points[one if np.isscalar(one) else one[near]] ^ points[other[near]]).view(np.uint64)) <= distance
+    return near
+
+
 def _close_in_small_cells(cell: np.ndarray, points: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers of close pairs within sorted cells of at most SMALL_CELL rows."""
-    left, right, at = [], [], np.arange(len(cell))
+    left, right, at, counts = [], [], np.arange(len(cell)), _counted(points)
     for step in range(1, SMALL_CELL):
         at = at[at + step < len(cell)]
         at = at[cell[at] == cell[at + step]]
         if not len(at):
             break
-        near = at[np.bitwise_count((points[at] ^ points[at + step]).view(np.uint64)) <= distance]
+        near = at[_close(points, counts, at, at + step, distance)]
         left.append(near)
         right.append(near + step)
     return (np.concatenate(left), np.concatenate(right)) if left else (at[:0], at[:0])
@@ -90,12 +110,12 @@ def _links_of_large_cell(points: np.ndarray, distance: int) -> tuple[np.ndarray,
     A search from each point only meets points that no cluster has yet, so a dense
     cluster costs few comparisons and gives one link fewer than it has points.
     """
-    left, right, rest = [], [], np.arange(len(points))
+    left, right, rest, counts = [], [], np.arange(len(points)), _counted(points)
     while len(rest):
         queue, rest = [rest[0]], rest[1:]
         while queue and len(rest):
             point = queue.pop()
-            near = np.bitwise_count((points[rest] ^ points[point]).view(np.uint64)) <= distance
+            near = _close(points, counts, point, rest, distance)
             found = rest[near]
             if len(found):
                 queue.extend(found)
@@ -126,9 +146,9 @@ def _stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _links(distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links among the fingerprints of each cell; the rows come sorted by cell."""
-    held = np.zeros((3, 0), np.int64)
+    held = np.zeros((2, 0), np.int64)
 
-    def close(cell: np.ndarray, points: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
+    def close(cell: np.ndarray, points: np.ndarray) -> pa.RecordBatch:
         starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]]) if len(cell) else np.zeros(0, np.int64)
         sizes = np.diff(np.r_[starts, len(cell)])
         small = np.flatnonzero(np.repeat((sizes > 1) & (sizes <= SMALL_CELL), sizes))
@@ -137,7 +157,7 @@ def _links(distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         for start, size in zip(starts[sizes > SMALL_CELL], sizes[sizes > SMALL_CELL]):
             left, right = _links_of_large_cell(points[start : start + size], distance)
             pairs.append((left + start, right + start))
-        a, b = (docs[np.concatenate(side)] for side in zip(*pairs))
+        a, b = (points[np.concatenate(side)] for side in zip(*pairs))
         return pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in _stars(a, b)], ["a", "b"])
 
     for batch in batches:
@@ -149,19 +169,33 @@ def _links(distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     yield close(*held)
 
 
+def _split_large(cells: DataFrame) -> DataFrame:
+    """Deal the fingerprints of large cells out to cells that each hold two blocks of them.
+
+    Every two fingerprints of a cell still meet: those of one block in all its pairs.
+    """
+    # Stored, so that Spark knows how few they are.
+    large = stored(cells.groupBy("cell").count().filter(F.col("count") > SPLIT_CELL))
+    blocks = F.ceil(2 * F.col("count") / SPLIT_CELL)
+    block = F.pmod(F.xxhash64("fingerprint", F.lit(1)), blocks)
+    pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.xxhash64("cell", F.least(block, other), F.greatest(block, other)))
+    dealt = F.explode(F.when(F.col("count").isNull(), F.array("cell")).otherwise(pairs)).alias("cell")
+    return cells.join(large, "cell", "left").select(dealt, "fingerprint")
+
+
 def near_duplicate_links(fingerprints: DataFrame, distance: int) -> DataFrame:
-    """Links (a, b) that connect every two ``doc`` numbers whose ``fingerprint`` differ in ``distance`` bits or fewer.
+    """Links (a, b) that connect every two numbers ``fingerprint`` that differ in ``distance`` bits or fewer.
 
-    Expects one row per fingerprint. Linked documents are connected, directly or by
-    way of others; the pairs of a group are not all listed.
+    Expects each number once. Linked ones are connected, directly or by way of others;
+    the pairs of a group are not all listed.
     """
     point = F.col("fingerprint")
     next_bit = F.shiftrightunsigned(point, 1)
     one, two = point.bitwiseXOR(next_bit).bitwiseAND(_LOW_BITS), point.bitwiseAND(next_bit).bitwiseAND(_LOW_BITS)
     counts = one.bitwiseOR(F.shiftleft(two, 1))
     mask = F.explode(F.array(*[F.lit(mask).cast("long") for mask in grid_masks(distance)])).alias("mask")
-    cells = fingerprints.select("fingerprint", "doc", counts.alias("counts"), mask)
-    cells = cells.select(F.xxhash64("mask", F.col("counts").bitwiseAND(F.col("mask"))).alias("cell"), "fingerprint", "doc")
+    cells = fingerprints.select("fingerprint", counts.alias("counts"), mask)
+    cells = _split_large(cells.select(F.xxhash64("mask", F.col("counts").bitwiseAND(F.col("mask"))).alias("cell"), "fingerprint"))
     return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(partial(_links, distance), "a long, b long")
 
 
@@ -169,15 +203,18 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, seed: in
     """Each document's SimHash ``fingerprint`` and the ``component_id`` of its near-duplicate group.
 
     Fingerprints link at ``distance`` differing bits or fewer; a component is named
-    by its smallest key. Null texts and texts without a word share fingerprint 0.
-    Rows repeat as they are given; a row with a null key takes part by its
-    fingerprint, and its component is null if no other key has that fingerprint.
+    by its smallest key, a number or text. Null texts and texts without a word share
+    fingerprint 0. Rows repeat as they are given; a row with a null key takes part by
+    its fingerprint, and its component is null if no other key is in it.
     """
     prints = stored(docs.select(F.col(key).alias("doc"), simhash(text, words, seed).alias("fingerprint")))
-    groups = prints.groupBy("fingerprint").agg(F.min("doc").alias("doc"))
-    components = connected_components(near_duplicate_links(groups.filter("doc is not null"), distance))
-    named = groups.join(components, groups.doc == components.node, "left")
-    named = named.select("fingerprint", F.coalesce("component", "doc").alias("component_id"))
+    groups = stored(prints.groupBy("fingerprint").agg(F.min("doc").alias("doc")))
+    # What follows is stored where many rows may share a value: Spark then splits those rows.
+    components = stored(connected_components(near_duplicate_links(groups.select("fingerprint"), distance)))
+    joined = groups.join(components, groups.fingerprint == components.node, "left")
+    joined = joined.select("fingerprint", "doc", F.coalesce("component", "fingerprint").alias("component"))
+    least = stored(joined.groupBy("component").agg(F.min("doc").alias("component_id")))
+    named = stored(joined.join(least, "component").select("fingerprint", "component_id"))
     return prints.join(named, "fingerprint", "left").select(F.col("doc").alias(key), "fingerprint", "component_id")
 
 
