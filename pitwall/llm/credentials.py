@@ -30,7 +30,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _SIGN = re.compile(r"[A-Za-z0-9]")
-_MIXED = re.compile(r"[A-Za-z].*[0-9]|[0-9].*[A-Za-z]")
+_LETTER, _DIGIT = re.compile(r"[A-Za-z]"), re.compile(r"[0-9]")
 
 
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
@@ -43,7 +43,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 def candidates(text: str) -> list[tuple[str, int, int]]:
     """Unbroken runs that hold letters and digits, as (kind, start, end)."""
-    return [("other", *match.span()) for match in _RUN.finditer(text) if _MIXED.search(match[0])]
+    return [("other", *match.span()) for match in _RUN.finditer(text) if _LETTER.search(match[0]) and _DIGIT.search(match[0])]
 
 
 def open_parts(runs: list[tuple[str, int, int]], fixed: list[tuple[str, int, int]]) -> list[tuple[int, int, int]]:
