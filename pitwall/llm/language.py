@@ -31,6 +31,8 @@ _SCRIPT = np.array([_SCRIPTS.index(name) for name in _SCRIPTS], np.int8)
 BUCKETS = 1 << 14
 #: Words of the stretches that are labelled side by side.
 STRETCH = 256
+#: Scores of words in languages that are held at once, about.
+CELLS = 1 << 22
 
 
 @lru_cache(maxsize=1)
@@ -79,59 +81,65 @@ class Languages:
     scripts: np.ndarray
     switch: float
 
-    def word_scores(self, words: Words) -> np.ndarray:
-        """Score of each word in each language; out of reach where the language doesn't use its script."""
-        if not len(words.first):
-            return np.zeros((0, len(self.names)), np.float32)
-        scores = np.add.reduceat(self.trigrams[words.trigrams], words.first, axis=0)
-        known = self.scripts[words.script]
+    def word_scores(self, words: Words, first: int, last: int) -> np.ndarray:
+        """Score of some words in each language; out of reach where the language doesn't use its script."""
+        at, script = words.first[first:last], words.script[first:last]
+        end = words.first[last] if last < len(words.first) else len(words.trigrams)
+        scores = np.add.reduceat(self.trigrams[words.trigrams[at[0] : end]], at - at[0], axis=0)
+        known = self.scripts[script]
         return np.where(known | ~known.any(axis=1, keepdims=True), scores, np.float32(-1e4))
 
     def label(self, words: Words, texts: int) -> np.ndarray:
         """The language of every word, by the best path through each text.
 
-        Texts are cut into stretches of STRETCH words. The best paths through all
-        stretches are found together, for each language that may come before;
-        joining the stretches of a text then gives its best path as a whole.
+        A path stays in its language or comes from the best one, so a word needs one bit
+        for each language and that best one. Texts are cut into stretches of STRETCH words,
+        which are read side by side from a guessed start, and read again where the stretch
+        before turns out to end otherwise. What a guess changes is soon forgotten, so few are.
         """
-        scores, every = self.word_scores(words), np.arange(len(self.names))
-        sizes = np.bincount(words.text, minlength=texts)
+        sizes, languages = np.bincount(words.text, minlength=texts), len(self.names)
         parts = -(-sizes // STRETCH)
-        text = np.repeat(np.arange(texts), parts)
-        turn = np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts)
-        start = (np.cumsum(sizes) - sizes)[text] + turn * STRETCH
-        length = np.minimum(sizes[text] - turn * STRETCH, STRETCH)
-
-        order = np.argsort(-length, kind="stable")
-        start, length = start[order], length[order]
-        going = np.searchsorted(-length, -np.arange(1, STRETCH + 1), side="right")
-        best = np.where(np.eye(len(every), dtype=bool), 0, -1e9).astype(np.float32)[None].repeat(len(order), axis=0)
-        came = np.zeros((len(scores), len(every), len(every)), np.int8)
-        for at, left in enumerate(going):  # best[stretch, language before, language now]
-            now, here = best[:left], start[:left] + at
-            top = now.argmax(axis=2)[:, :, None]
-            switched = np.take_along_axis(now, top, axis=2) - self.switch
-            came[here] = np.where(now >= switched, every, top)
-            best[:left] = np.maximum(now, switched) + scores[here][:, None]
-
-        through = np.empty_like(best)
-        through[order] = best
-        total, before = np.zeros((texts, len(every)), np.float32), np.zeros((len(text), len(every)), np.int8)
-        by_turn = np.split(np.argsort(turn, kind="stable"), np.cumsum(np.bincount(turn))[:-1]) if len(turn) else []
-        for chosen in by_turn:
-            joined = total[text[chosen]][:, :, None] + through[chosen]
-            before[chosen], total[text[chosen]] = joined.argmax(axis=1), joined.max(axis=1)
-        last, came_from, ends = total.argmax(axis=1), np.zeros(len(text), np.int64), np.zeros(len(text), np.int64)
-        for chosen in reversed(by_turn):
-            ends[chosen] = last[text[chosen]]
-            came_from[chosen] = last[text[chosen]] = before[chosen, ends[chosen]]
-
-        labels, now, came_from = np.zeros(len(scores), np.int8), ends[order], came_from[order]
-        for at in range(STRETCH - 1, -1, -1):
-            left = going[at]
-            here = start[:left] + at
-            labels[here] = now[:left]
-            now[:left] = came[here, came_from[:left], now[:left]]
+        turn = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        start = np.repeat(np.cumsum(sizes) - sizes, parts) + turn * STRETCH
+        length, follows = np.minimum(np.repeat(sizes, parts) - turn * STRETCH, STRETCH), turn > 0
+
+        def places(run: np.ndarray) -> list[np.ndarray]:
+            """The first word of each stretch, longest stretches first, then the second, and so on."""
+            going = np.searchsorted(-length[run], -np.arange(1, length[run].max() + 1), side="right")
+            return [start[run[:left]] + at for at, left in enumerate(going)]
+
+        begin, end = np.zeros((2, len(start), languages), np.float32)
+        stays, top = np.zeros((len(words.text), -(-languages // 8)), np.uint8), np.zeros(len(words.text), np.int32)
+        for part in np.split(np.arange(len(start)), np.flatnonzero(np.diff(start // (CELLS // languages + 1))) + 1) if len(start) else []:
+            offset, run = start[part[0]], part
+            scores = self.word_scores(words, offset, start[part[-1]] + length[part[-1]])
+            begin[part[0]] = end[part[0] - 1] if follows[part[0]] else 0
+            while len(run):
+                run = run[np.argsort(-length[run], kind="stable")]
+                best = begin[run]
+                for here in places(run):
+                    now = best[: len(here)]
+                    stays[here], top[here] = np.packbits(now >= -self.switch, axis=1), now.argmax(axis=1)
+                    now = np.maximum(now, -self.switch) + scores[here - offset]
+                    best[: len(here)] = now - now.max(axis=1, keepdims=True)
+                end[run] = best
+                run = run[run < part[-1]] + 1
+                run = run[follows[run]]
+                run = run[(begin[run] != end[run - 1]).any(axis=1)]
+                begin[run] = end[run - 1]
+
+        labels, last, run = np.zeros(len(words.text), np.int64), end.argmax(axis=1) if len(end) else end, np.arange(len(start))
+        while len(run):
+            run = run[np.argsort(-length[run], kind="stable")]
+            now = last[run]
+            for here in reversed(places(run)):
+                left = now[: len(here)]
+                labels[here] = left
+                stayed = stays[here, left >> 3] >> (7 - (left & 7)) & 1
+                now[: len(here)] = np.where(stayed, left, top[here])
+            wrong = follows[run] & (last[run - 1] != now)
+            run, now = run[wrong] - 1, now[wrong]
+            last[run] = now
         return labels
 
 
@@ -157,13 +165,11 @@ def fit_languages(docs: DataFrame, text: str = "text", language: str = "lang", s
     Tasks count trigrams and scripts; only the sums reach the driver, at most
     BUCKETS of them a language. A language uses the scripts of at least a
     hundredth of its words. ``switch`` is the log-chance penalty for each change of
-    language. Raises ValueError if no document has a language.
+    language. Without any document in a known language, every text is ``und``.
     """
     known = docs.select(F.col(language).alias("language"), F.col(text).alias("text")).dropna()
     counted = known.mapInArrow(_counts, "language string, bucket long, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow()
     names = sorted(set(counted["language"].to_pylist()))
-    if not names:
-        raise ValueError("no document has a text with letters and a language")
     numbers = {name: i for i, name in enumerate(names)}
     table = np.zeros((len(_SCRIPTS) + BUCKETS, len(names)))
     table[counted["bucket"].to_numpy() + len(_SCRIPTS), [numbers[name] for name in counted["language"].to_pylist()]] = counted["n"].to_numpy()
@@ -175,13 +181,13 @@ _FOUND = "struct<language:string,share:double,spans:array<struct<language:string
 
 
 def _identify(languages: Languages, texts: list[str | None]) -> pa.Array:
-    words = split_words(texts)
-    labels = languages.label(words, len(texts))
-    shape = (len(texts), len(languages.names))
+    words = split_words(texts if languages.names else [None] * len(texts))
+    labels = languages.label(words, len(texts)) if languages.names else np.zeros(0, np.int64)
+    shape = (len(texts), max(1, len(languages.names)))
     votes = np.bincount(words.text * shape[1] + labels, words.end - words.start, shape[0] * shape[1]).reshape(shape)
     total, main = votes.sum(axis=1), votes.argmax(axis=1)
     changes = np.flatnonzero((np.diff(words.text, prepend=-1) != 0) | (np.diff(labels, prepend=-1) != 0))
-    last = np.append(changes[1:], len(labels)) - 1
+    last = np.append(changes, len(labels))[1:] - 1
     names = np.array([*languages.names, "und"], object)
     span = pa.StructArray.from_arrays(
         [pa.array(names[labels[changes]], pa.string()), pa.array(words.start[changes], pa.int32()), pa.array(words.end[last], pa.int32())], ["language", "start", "end"])
