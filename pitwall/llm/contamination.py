@@ -107,8 +107,8 @@ def benchmark_overlap(
 
     A window is ``window`` consecutive words of an item, or a whole shorter item.
     Returns ``key``, ``n_words``, ``n_hit`` (words inside any occurrence of a window)
-    and ``items`` (sorted texts of the item keys that occur). Rows of equal key and
-    text give one row. Null texts have no words. Items without a key hit words but
+    and ``items`` (sorted texts of the item keys that occur), one row for each row
+    given, repeated ones too. Null texts have no words. Items without a key hit words but
     are not listed; repeated items count once. Words are compared by 64-bit hashes.
     """
     row = F.struct(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("text")).alias("row")
@@ -121,11 +121,14 @@ def benchmark_overlap(
     of_items = of_items.withColumnsRenamed({"place": "item_place", "start": "item_start", "near": "item_near"})
     found = fingerprints(texts, spans).join(of_items, "hash", "left").filter("span = 0 or item_near is not null")
     covered = F.when(F.col("span") > 0, _covered())
-    hits = found.select("row", "n_words", "item", F.explode_outer(covered).alias("word"))
+    hits = found.select("row", "n_words", "item", "span", F.explode_outer(covered).alias("word"))
     listed = F.when(F.col("word").isNotNull(), F.col("item"))
-    return hits.groupBy("row").agg(
+    found = hits.groupBy("row").agg(
         F.max("n_words").alias("n_words"), F.size(F.collect_set("word")).cast("long").alias("n_hit"), F.sort_array(F.collect_set(listed)).alias("items"),
-    ).select(F.col("row.key").alias(key), "n_words", "n_hit", "items")
+        F.count_if(F.col("span") == 0).cast("int").alias("repeats"),  # each given row has one row of span 0
+    )
+    each = F.explode(F.array_repeat(F.lit(0), F.col("repeats"))).alias("each")
+    return found.select(F.col("row.key").alias(key), "n_words", "n_hit", "items", each).drop("each")
 
 
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10, key: str = "doc_id", text: str = "text") -> DataFrame:
