@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.boosting import Trees, fit_trees
-from pitwall.llm.texts import per_text
+from pitwall.llm.texts import labelled, per_text
 
 _SYMBOLS = re.compile(r"[#*$%&|<>]")
 _SPACE = " \t\n\r\x0b\x0c"
@@ -85,11 +85,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, key:
     the fit runs on the driver. Null keys and labels are ignored. Without any
     labelled document every text scores 1.
     """
-    chosen = labels.select(key, label).dropna().orderBy(F.xxhash64(key), label).limit(max_rows)
-    rows = docs.select(key, text).join(F.broadcast(chosen), key)  # at most max_rows keys and labels
     measured = per_text(partial(_verdicts, None), f"struct<{_COUNTS_TYPE},features:array<double>>")
-    found = rows.select(F.col(label).alias("label"), measured(text).alias("m")).select("label", "m.features").limit(2 * max_rows).toArrow()
-    features = np.array(found["features"].to_pylist()).reshape(-1, len(FEATURES))
+    found = labelled(docs.select(key, text), labels, max_rows, key, label, measured(text)["features"])
+    features = np.array(found["value"].to_pylist()).reshape(-1, len(FEATURES))
     return fit_trees(features, found["label"].to_numpy().astype(float), list(FEATURES.values()))
 
 

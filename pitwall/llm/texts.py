@@ -66,6 +66,18 @@ def fold(column: Column, of: int) -> Column:
     return F.crc32(column.cast("string").cast("binary")) % of
 
 
+def labelled(docs: DataFrame, labels: DataFrame, max_rows: int, key: str, label: str, value: Column) -> pa.Table:
+    """``label`` and ``value`` of labelled documents, to fit a classifier to on the driver.
+
+    Of more than ``max_rows`` labels, those first by their key's hash are taken. A key with
+    several texts counts with the least value, so that the same rows are found however the
+    tables are stored or repeated. Null keys and labels are ignored.
+    """
+    chosen = labels.select(key, F.col(label).alias("label")).dropna().orderBy(F.xxhash64(key), "label").limit(max_rows).distinct()
+    found = docs.join(F.broadcast(chosen), key).select(key, "label", value.alias("value"))  # at most max_rows keys and labels
+    return found.groupBy(key, "label").agg(F.min("value").alias("value")).orderBy(F.xxhash64(key), key, "label").toArrow()
+
+
 #: Spans of one text: what was found, where (code points, end exclusive), and whether a fixed pattern found it.
 SPANS = "array<struct<kind:string,start:int,end:int,by_pattern:boolean>>"
 

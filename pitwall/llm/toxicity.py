@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.texts import per_text
+from pitwall.llm.texts import labelled, per_text
 
 _WORD = re.compile(r"[^\W\d_]+")
 #: Terms that name groups of people, by what they tell apart. The first of each is neutral.
@@ -106,11 +106,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 6_000, key:
     the fit runs on the driver, on their distinct words. Null keys and labels are
     ignored. Without any labelled document nothing is toxic.
     """
-    chosen = labels.select(key, F.col(label).alias("label")).dropna().orderBy(F.xxhash64(key), "label").limit(max_rows)
     distinct = per_text(lambda texts: pa.array([sorted(words_of(text)) for text in texts], pa.list_(pa.string())), "array<string>")
-    rows = docs.select(key, text).join(F.broadcast(chosen), key)  # at most max_rows keys and labels
-    found = rows.select("label", distinct(text).alias("words")).limit(2 * max_rows).toArrow()
-    return fit_words([set(words) for words in found["words"].to_pylist()], found["label"].to_numpy())
+    found = labelled(docs.select(key, text), labels, max_rows, key, label, distinct(text))
+    return fit_words([set(words) for words in found["value"].to_pylist()], found["label"].to_numpy())
 
 
 def toxicity(text: Column | str, model: WordScores) -> Column:
