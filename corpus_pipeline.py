@@ -2,7 +2,8 @@
 
 ``STAGES`` lists its steps in order. Each takes the documents that the step before
 it kept and returns what it makes of them; the last returns token pieces with
-their places in training sequences.
+their places in training sequences. Other columns than ``doc_id`` and ``text`` may have
+any names and pass through all steps but the last. No documents give no pieces.
 """
 
 from __future__ import annotations
@@ -15,14 +16,14 @@ from pitwall.llm.texts import stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that break a quality rule or that the learned verdict rejects."""
+    """Drop documents that break a quality rule or that the learned verdict rejects; null and empty texts go."""
     trees = quality.fit_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    found = docs.withColumn("_quality", quality.quality("text", trees))
-    return found.filter(quality.passes(F.col("_quality"))).drop("_quality")
+    found = docs.select(F.struct("*").alias("doc"), quality.quality("text", trees).alias("found"))
+    return found.filter(quality.passes(F.col("found"))).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies, with every repeat of its row."""
     return near_duplicates.without_near_duplicates(docs)
 
 
@@ -32,8 +33,11 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Put a mark in place of every secret and set the number of characters anew."""
-    return credentials.redact_secrets(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    """Put a mark in place of every secret and, where the table has it, set the number of characters anew."""
+    redacted = credentials.redact_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
