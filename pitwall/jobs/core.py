@@ -7,16 +7,19 @@ full refresh in :mod:`pitwall.jobs.ingest` writes them all.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, timezone
+from zlib import crc32
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.jobs.layers import Layers
 from pitwall.plans import cube, deliveries, nationalities, orphans, seasons, standings
-from pitwall.plans.refresh import CONSTRUCTOR_STANDINGS_VIEW, DRIVER_STANDINGS_VIEW
+from pitwall.plans.gold import FACT_COLUMNS
+from pitwall.plans.refresh import CONSTRUCTOR_STANDINGS_VIEW, DRIVER_STANDINGS_VIEW, PARTITIONS
 from pitwall.plans.silver import SILVER_BUILDERS
-from pitwall.session import work_dir
+from pitwall.session import hadoop_fs, state_of, tables_root
 from pitwall.sources import sinks
 from pitwall.sources.tables import FeedTables, bronze_from_table
 
@@ -28,11 +31,11 @@ DEFAULT_AS_OF = date(2024, 7, 1)
 DEFAULT_SINCE = datetime(2026, 7, 1, tzinfo=timezone.utc)
 
 
-def _table(df: DataFrame, name: str) -> DataFrame:
+def _table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as table ``name``, replacing it, and return the table."""
     spark = df.sparkSession
-    sinks.write_overwrite(df, name, work_dir(spark, "tables"))
-    return spark.table(name)
+    sinks.write_overwrite(df, name, tables_root(spark), partition_by=partition_by)
+    return spark.table(name).select(df.columns)
 
 
 def _silver_table(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
@@ -41,7 +44,7 @@ def _silver_table(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     tables = FeedTables(spark, tables_dir)
     bronze = bronze_from_table(tables.table(feed), feed, source_prefix=f"{tables_dir.rstrip('/')}/")
     bronze = bronze.observe(loaded, F.count(F.lit(1)).alias("rows"))
-    kept = sinks.write_overwrite(SILVER_BUILDERS[feed](bronze), f"silver.{feed}", work_dir(spark, "tables"))
+    kept = sinks.write_overwrite(SILVER_BUILDERS[feed](bronze), f"silver.{feed}", tables_root(spark))
     spark.sql(f"ALTER TABLE silver.{feed} SET TBLPROPERTIES ('rows_removed' = '{loaded.get['rows'] - kept}')")
     return spark.table(f"silver.{feed}")
 
@@ -97,8 +100,24 @@ def dim_constructors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Race and sprint entries stacked, tagged and flagged."""
-    return _table(Layers(spark, tables_dir).fact, "gold.fact_results")
+    """Race and sprint entries stacked, tagged and flagged, with a folder for each season."""
+    state = _state_of_results(spark, tables_dir)
+    fact = _table(Layers(spark, tables_dir).fact, "gold.fact_results", PARTITIONS["gold.fact_results"])
+    spark.sql(f"ALTER TABLE gold.fact_results SET TBLPROPERTIES ('built_from' = '{state}')")
+    return fact
+
+
+def _state_of_results(spark: SparkSession, tables_dir: str) -> str:
+    return state_of(spark, *[f"{tables_dir.rstrip('/')}/{feed}.parquet" for feed in ("results", "sprints")]).replace("'", " ")
+
+
+def _current_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored fact; it is built only if the results changed since, or are others."""
+    if spark.catalog.tableExists("gold.fact_results"):
+        built = spark.sql("SHOW TBLPROPERTIES gold.fact_results").where("key = 'built_from'").first()
+        if built and built["value"] == _state_of_results(spark, tables_dir):
+            return spark.table("gold.fact_results").select(FACT_COLUMNS)
+    return fact_results(spark, tables_dir)
 
 
 def default_nationality_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,12 +133,12 @@ def orphan_id_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     Writes the list as ``gold.orphan_ids`` and the fact with repaired ids as
     ``gold.fact_results_repaired``.
     """
-    fact, layers = fact_results(spark, tables_dir), Layers(spark, tables_dir)
+    fact, layers = _current_fact(spark, tables_dir), Layers(spark, tables_dir)
     found = orphans.orphan_ids(fact, layers.silver("drivers"), "driver").unionByName(
         orphans.orphan_ids(fact, layers.silver("constructors"), "constructor")
     )
     found = _table(found, "gold.orphan_ids")
-    _table(orphans.repair_ids(fact, found), "gold.fact_results_repaired")
+    _table(orphans.repair_ids(fact, found), "gold.fact_results_repaired", PARTITIONS["gold.fact_results"])
     return found
 
 
@@ -137,7 +156,7 @@ def refresh_changed_seasons(
     known = spark.catalog.tableExists(name) and spark.sql(f"SHOW TBLPROPERTIES {name}").where("key = 'start'").first()
     if not known or known["value"] != start:
         before = F.col("file_time") <= since
-        seasons.write_fact_by_season(results.where(before), sprints.where(before), name, work_dir(spark, "tables"))
+        seasons.write_fact_by_season(results.where(before), sprints.where(before), name, tables_root(spark))
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('start' = '{start}')")
     rebuilt = seasons.refresh_seasons(spark, results, sprints, name, since)
     rows = spark.table(name).groupBy("season").agg(F.count(F.lit(1)).alias("fact_rows"))
@@ -157,13 +176,13 @@ def standings_from_changes(spark: SparkSession, tables_dir: str, since: datetime
     feeds = FeedTables(spark, tables_dir)
     results, sprints = feeds.table("results"), feeds.table("sprints")
     before, names = F.col("file_time") <= since, ("gold.driver_totals", "gold.result_versions")
-    deliveries.store_standings(results.where(before), sprints.where(before), *names, work_dir(spark, "tables"))
+    deliveries.store_standings(results.where(before), sprints.where(before), *names, tables_root(spark))
     return deliveries.take_in(results.where(~before), sprints.where(~before), *names)
 
 
 def driver_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Season driver standings, ranked by points then wins, as the view over the gold tables gives them."""
-    fact_results(spark, tables_dir)
+    _current_fact(spark, tables_dir)
     dim_drivers(spark, tables_dir)
     sinks.publish_view(spark, "gold.v_driver_standings", DRIVER_STANDINGS_VIEW)
     return spark.table("gold.v_driver_standings")
@@ -171,7 +190,7 @@ def driver_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def constructor_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Season constructor standings, ranked by points then wins, as the view over the gold tables gives them."""
-    fact_results(spark, tables_dir)
+    _current_fact(spark, tables_dir)
     dim_constructors(spark, tables_dir)
     sinks.publish_view(spark, "gold.v_constructor_standings", CONSTRUCTOR_STANDINGS_VIEW)
     return spark.table("gold.v_constructor_standings")
@@ -197,6 +216,22 @@ def constructor_standings_for_season(
     )
 
 
+def archived_standings(spark: SparkSession, tables_dir: str, season: int = DEFAULT_SEASON) -> DataFrame:
+    """A season's driver standings as first archived; later corrections don't change them.
+
+    Each folder of feed tables has an archive table of its own for a season. It is only
+    ever created, never replaced.
+    """
+    name, root = f"gold.archived_standings_{season}_{crc32(tables_dir.encode()):08x}", tables_root(spark)
+    if not spark.catalog.tableExists(name):
+        fs, complete = hadoop_fs(spark, f"{sinks.table_path(root, name)}/_SUCCESS")
+        if fs.exists(complete):  # by a session with another catalog
+            sinks.register_table(spark, name, sinks.table_path(root, name))
+        else:
+            sinks.write_create_only(driver_standings_for_season(spark, tables_dir, season), name, root)
+    return spark.table(name)
+
+
 def standings_as_of_date(
     spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -102,7 +102,7 @@ class CatalogLayers:
 
     @property
     def fact(self) -> DataFrame:
-        return self.spark.table("gold.fact_results")
+        return self.spark.table("gold.fact_results").select(gold.FACT_COLUMNS)
 
     @property
     def driver_standings(self) -> DataFrame:

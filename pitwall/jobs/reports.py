@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from pitwall.jobs.layers import Layers
-from pitwall.plans import connections, corrections, deliveries, eras, ratings, reports, titles
+from pitwall.plans import connections, corrections, deliveries, eras, form, ratings, reports, titles
 from pitwall.session import stored
 
 # The race a classification page opens on when none is chosen.
@@ -82,6 +82,12 @@ def title_decided_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     return titles.title_decided_round(stored(versions, "versions"))
 
 
+def form_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each driver's races, points and wins in the year up to each race day it entered."""
+    feeds = Layers(spark, tables_dir).feeds
+    return form.form_by_date(deliveries.latest_versions(feeds.table("results"), feeds.table("sprints")), feeds.table("races"))
+
+
 def driver_connections(spark: SparkSession, tables_dir: str, driver: str | None = None) -> DataFrame:
     """The shortest chain of teammates from one driver, by default the most successful, to every other."""
     return connections.driver_connections(Layers(spark, tables_dir).feeds.table("results"), driver)

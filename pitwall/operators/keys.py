@@ -70,9 +70,12 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: OrderSpec = ())
     return best.select(*[kept[c].alias(c) for c in df.columns])
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Remove rows that are identical in every column."""
-    return df.distinct()
+def distinct_rows(df: DataFrame, count_as: str | None = None) -> DataFrame:
+    """Remove rows that are identical in every column, NULL equal to NULL.
+
+    ``count_as`` names a further column for how often each row was there.
+    """
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_as)) if count_as else df.distinct()
 
 
 def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -94,9 +94,9 @@ def season_totals(versions: DataFrame) -> DataFrame:
 def store_standings(results: DataFrame, sprints: DataFrame, standings: str, versions: str, warehouse: str) -> None:
     """Write table ``standings`` anew, and with it ``versions``: the version that counts of every result."""
     found = latest_versions(results, sprints)
-    sinks.write_overwrite(found.hint("rebalance", "season"), versions, warehouse, partition_by=["season"])
+    sinks.write_overwrite(found, versions, warehouse, partition_by=["season"])
     totals = season_totals(found.sparkSession.table(versions))
-    sinks.write_overwrite(totals.hint("rebalance", "season"), standings, warehouse, partition_by=["season"])
+    sinks.write_overwrite(totals, standings, warehouse, partition_by=["season"])
 
 
 def take_in(results: DataFrame, sprints: DataFrame, standings: str, versions: str) -> DataFrame:

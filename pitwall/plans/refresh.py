@@ -68,6 +68,8 @@ CONSTRUCTOR_STANDINGS_VIEW = _STANDINGS_VIEW.format(
 
 BRONZE_TABLES = {feed: f"bronze.{feed}" for feed in FEEDS}
 SILVER_TABLES = {feed: f"silver.{feed}" for feed in FEEDS}
+# Dashboards read one season, so the fact has a folder for each.
+PARTITIONS = {"gold.fact_results": ["season"]}
 
 
 def _read(spark: SparkSession, name: str) -> DataFrame:
@@ -101,7 +103,7 @@ def refresh(
     def write_layer(builds: list[tuple[str, Callable[[], DataFrame]]]) -> None:
         def one(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int]:
             name, build = item
-            return name, sinks.write_overwrite(build(), name, warehouse, fmt)
+            return name, sinks.write_overwrite(build(), name, warehouse, fmt, PARTITIONS.get(name, ()))
 
         with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
             counts.extend(pool.map(one, builds))

@@ -574,8 +574,7 @@ def assign_points(fact: DataFrame, scoring: DataFrame) -> DataFrame:
     """Score every fact row from a (session_type, finish_position, points) table.
 
     Rows without a matching entry, NULL places included, score 0. The
-    scoring table has one row per session type and place, a few dozen rows
-    at most, so it is broadcast.
+    scoring table has one row per session type and place; Spark broadcasts it if it is small.
     """
     table = scoring.select(
         F.col("session_type").alias("_session"),
@@ -583,7 +582,7 @@ def assign_points(fact: DataFrame, scoring: DataFrame) -> DataFrame:
         F.col("points").cast("double").alias("_assigned"),
     )
     joined = fact.join(
-        F.broadcast(table),
+        table,
         (fact["session_type"] == table["_session"]) & (fact["finish_position"] == table["_place"]),
         "left",
     )

@@ -54,6 +54,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def tables_root(spark: SparkSession) -> str:
+    """The session's warehouse, where each table has one folder that its next version replaces."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
+def state_of(spark: SparkSession, *paths: str) -> str:
+    """Text that changes whenever files below ``paths`` are added, removed or replaced."""
+    found = []
+    for path in paths:
+        fs, folder = hadoop_fs(spark, path)
+        size = fs.getContentSummary(folder)
+        found.append(f"{path} {size.getFileCount()} {size.getLength()} {fs.getFileStatus(folder).getModificationTime()}")
+    return ", ".join(found)
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """Hadoop FileSystem and Path objects for ``path`` (driver side only)."""
     jvm = spark._jvm

@@ -31,16 +31,18 @@ def write_overwrite(
     """Create or fully replace table ``name`` (``layer.table``); return its row count.
 
     The count is observed while the rows are written, so it costs no second
-    pass over the data.
+    pass over the data. With ``partition_by`` every value gets few files of even
+    size, and those of values that are gone are removed.
     """
     spark = df.sparkSession
     namespace = name.split(".")[0]
     ensure_namespace(spark, namespace, f"{warehouse.rstrip('/')}/{namespace}")
     rows = Observation(f"rows_{name.replace('.', '_')}")
-    observed = df.observe(rows, F.count(F.lit(1)).alias("rows"))
+    dealt = df.hint("rebalance", *partition_by) if partition_by else df
+    observed = dealt.observe(rows, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode("overwrite").format(fmt).option("path", table_path(warehouse, name))
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     writer.saveAsTable(name)
     return int(rows.get["rows"])
 

@@ -189,3 +189,38 @@ def test_connections_and_eras_of_the_feeds(spark, tables_dir):
     assert {driver: found[driver] for driver in wanted} == wanted
     seasons = reports.team_eras(spark, tables_dir).where("seasons > last_season - first_season + 1 or level not between 0 and 1")
     assert seasons.count() == 0
+
+
+def _files(spark, name):
+    return {row.file for row in spark.table(name).select(F.input_file_name().alias("file")).distinct().collect()}
+
+
+def test_both_standings_read_one_fact_that_is_built_once_and_by_season(spark, tables_dir):
+    core.driver_standings(spark, tables_dir)
+    first = _files(spark, "gold.fact_results")
+    core.constructor_standings(spark, tables_dir)
+    assert _files(spark, "gold.fact_results") == first
+    core.fact_results(spark, tables_dir)  # the next version takes the same folder
+    assert {file.rsplit("/", 2)[0] for file in _files(spark, "gold.fact_results")} == {file.rsplit("/", 2)[0] for file in first}
+    season = spark.table("gold.v_driver_standings").where("season = 2024")
+    plan = season._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(season" in plan and {"season=2024"} == {file.split("/")[-2] for file in first if "season=2024" in file}
+
+
+def test_a_changed_feed_is_built_anew(spark, tables_dir, tmp_path):
+    feeds = FeedTables(spark, tables_dir)
+    for name in ("results", "sprints", "drivers", "nationality_regions"):
+        feeds.table(name).write.parquet(f"{tmp_path}/{name}.parquet")
+    before = core.driver_standings(spark, str(tmp_path)).agg(F.sum("race_starts")).first()[0]
+    feeds.table("results").where("season = 2024").withColumn("round", F.lit(99)).write.mode("append").parquet(f"{tmp_path}/results.parquet")
+    assert core.driver_standings(spark, str(tmp_path)).agg(F.sum("race_starts")).first()[0] > before
+
+
+def test_archived_standings_stay(spark, tables_dir, tmp_path):
+    feeds = FeedTables(spark, tables_dir)
+    for name in ("results", "sprints", "drivers", "nationality_regions"):
+        feeds.table(name).write.parquet(f"{tmp_path}/{name}.parquet")
+    first = spark_rows(core.archived_standings(spark, str(tmp_path)))
+    assert first == spark_rows(core.driver_standings_for_season(spark, tables_dir))
+    feeds.table("results").limit(0).write.mode("overwrite").parquet(f"{tmp_path}/results.parquet")
+    assert spark_rows(core.archived_standings(spark, str(tmp_path))) == first

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from pitwall.jobs import core
+from pitwall.plans.gold import FACT_COLUMNS
 from pitwall.plans.nationalities import unique_lookup
 from pitwall.plans.orphans import orphan_ids, repair_ids
 from pitwall.plans.ratings import driver_ratings
@@ -62,6 +63,7 @@ def test_repair_is_complete_after_one_pass(spark, tables_dir):
     repaired = spark.table("gold.fact_results_repaired")
     key = ["season", "round", "driver_id", "constructor_id", "session_type"]
     assert repaired.columns == spark.table("gold.fact_results").columns
+    repaired = repaired.select(FACT_COLUMNS)
     assert repaired.count() == repaired.select(*key).distinct().count()
     left = orphan_ids(repaired, spark.createDataFrame(core.silver_drivers(spark, tables_dir).select("driver_id").collect(), "driver_id string"), "driver")
     assert left.where("matched_id IS NOT NULL").count() == 0
