@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from pitwall.jobs.layers import Layers
-from pitwall.plans import connections, corrections, deliveries, eras, form, ratings, reports, titles
+from pitwall.plans import careers, connections, corrections, deliveries, eras, form, odds, ratings, reports, titles
 from pitwall.session import stored
 
 # The race a classification page opens on when none is chosen.
 DEFAULT_RACE = (2024, 1)
+# The championship in progress whose title odds are shown, and its last round so far.
+DEFAULT_ODDS = (2026, 12)
 # The last day of each quarter, for which earlier standings are compared.
 DEFAULT_DAYS = [date(year, month, day) for year in (2025, 2026) for month, day in ((3, 31), (6, 30), (9, 30), (12, 31))]
 
@@ -82,6 +84,12 @@ def title_decided_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     return titles.title_decided_round(stored(versions, "versions"))
 
 
+def title_odds(spark: SparkSession, tables_dir: str, season: int = DEFAULT_ODDS[0], after_round: int = DEFAULT_ODDS[1]) -> DataFrame:
+    """Each driver's chance of a championship still in progress."""
+    feeds = Layers(spark, tables_dir).feeds
+    return odds.title_odds(feeds.table("results"), feeds.table("sprints"), feeds.table("races"), season, after_round)
+
+
 def form_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each driver's races, points and wins in the year up to each race day it entered."""
     feeds = Layers(spark, tables_dir).feeds
@@ -98,6 +106,11 @@ def team_eras(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eras.team_eras(Layers(spark, tables_dir).feeds.table("results"))
 
 
+def similar_careers(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For every driver, the drivers of any era whose careers ran most alike."""
+    return careers.similar_careers(Layers(spark, tables_dir).feeds.table("results"), k)
+
+
 def driver_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every driver rated apart from the cars it drove."""
     return ratings.driver_ratings(Layers(spark, tables_dir).silver("results"))
