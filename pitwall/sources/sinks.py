@@ -37,6 +37,8 @@ def write_overwrite(
     spark = df.sparkSession
     namespace = name.split(".")[0]
     ensure_namespace(spark, namespace, f"{warehouse.rstrip('/')}/{namespace}")
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "VIEW":
+        spark.sql(f"DROP VIEW {name}")
     rows = Observation(f"rows_{name.replace('.', '_')}")
     dealt = df.hint("rebalance", *partition_by) if partition_by else df
     observed = dealt.observe(rows, F.count(F.lit(1)).alias("rows"))
@@ -89,6 +91,23 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
     spark.catalog.refreshTable(name)
 
 
+def show_files(spark: SparkSession, name: str, path: str, columns: list[str]) -> None:
+    """Let ``name`` (``layer.table``) show ``columns`` of the Parquet files below ``path``, in that order.
+
+    Readers then see the table's own columns only, wherever its partition columns and the
+    job's bookkeeping are stored. An external table of that name leaves the catalog, its files
+    stay. A managed one raises an error, as its files would go with it.
+    """
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.split('.')[0]}")
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind == "MANAGED":
+            raise ValueError(f"{name} is a managed table; drop it first to show {path}")
+        if kind != "VIEW":
+            spark.sql(f"DROP TABLE {name}")
+    publish_view(spark, name, f"SELECT {', '.join(columns)} FROM parquet.`{path}`")
+
+
 def publish_view(spark: SparkSession, name: str, query: str) -> None:
     """Store ``query`` as a replaceable view; it is recomputed on every read."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
