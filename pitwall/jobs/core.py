@@ -19,7 +19,7 @@ from pitwall.plans import cube, deliveries, nationalities, orphans, seasons, sta
 from pitwall.plans.gold import FACT_COLUMNS
 from pitwall.plans.refresh import CONSTRUCTOR_STANDINGS_VIEW, DRIVER_STANDINGS_VIEW, PARTITIONS
 from pitwall.plans.silver import SILVER_BUILDERS
-from pitwall.session import hadoop_fs, state_of, tables_root
+from pitwall.session import hadoop_fs, state_of, tables_root, warehouse_root
 from pitwall.sources import sinks
 from pitwall.sources.tables import FeedTables, bronze_from_table
 
@@ -222,7 +222,7 @@ def archived_standings(spark: SparkSession, tables_dir: str, season: int = DEFAU
     Each folder of feed tables has an archive table of its own for a season. It is only
     ever created, never replaced.
     """
-    name, root = f"gold.archived_standings_{season}_{crc32(tables_dir.encode()):08x}", tables_root(spark)
+    name, root = f"gold.archived_standings_{season}_{crc32(tables_dir.encode()):08x}", warehouse_root(spark)
     if not spark.catalog.tableExists(name):
         fs, complete = hadoop_fs(spark, f"{sinks.table_path(root, name)}/_SUCCESS")
         if fs.exists(complete):  # by a session with another catalog
