@@ -19,7 +19,7 @@ from pitwall.plans import cube, deliveries, nationalities, orphans, seasons, sta
 from pitwall.plans.gold import FACT_COLUMNS
 from pitwall.plans.refresh import CONSTRUCTOR_STANDINGS_VIEW, DRIVER_STANDINGS_VIEW, PARTITIONS
 from pitwall.plans.silver import SILVER_BUILDERS
-from pitwall.session import hadoop_fs, state_of, tables_root, warehouse_root
+from pitwall.session import hadoop_fs, state_of, stored, tables_root, warehouse_root
 from pitwall.sources import sinks
 from pitwall.sources.tables import FeedTables, bronze_from_table
 
@@ -133,7 +133,9 @@ def orphan_id_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     Writes the list as ``gold.orphan_ids`` and the fact with repaired ids as
     ``gold.fact_results_repaired``.
     """
-    fact, layers = _current_fact(spark, tables_dir), Layers(spark, tables_dir)
+    layers = Layers(spark, tables_dir)
+    # A copy of its own: another job may replace the stored fact while this one reads it.
+    fact = stored(layers.fact, "fact")
     found = orphans.orphan_ids(fact, layers.silver("drivers"), "driver").unionByName(
         orphans.orphan_ids(fact, layers.silver("constructors"), "constructor")
     )
