@@ -38,16 +38,24 @@ def orphan_ids(fact: DataFrame, master: DataFrame, entity: str) -> DataFrame:
 
 
 def repair_ids(fact: DataFrame, orphans: DataFrame) -> DataFrame:
-    """The fact with matched ids in place of orphans, again one row per result.
+    """The fact, which has one row per result, with matched ids in place of orphans, again one row per result.
 
-    Of rows whose keys become equal the best place stays, then the most points.
+    Of rows whose keys become equal the best place stays, then the most points. Such rows
+    have an id that an orphan stands for, so only rows with one are compared.
     """
+    fact = fact.withColumn("_compared", F.lit(False))
     for entity in ("driver", "constructor"):
         column = f"{entity}_id"
         matched = orphans.where((F.col("entity") == entity) & F.col("matched_id").isNotNull())
-        matched = matched.select(F.col("orphan_id").alias(column), "matched_id")
-        fact = fact.join(matched, column, "left").withColumn(column, F.coalesce("matched_id", column))
+        known = matched.select(F.col("matched_id").alias(column), "matched_id").distinct()
+        ids = matched.select(F.col("orphan_id").alias(column), "matched_id").unionByName(known)
+        fact = fact.join(ids, column, "left").withColumns(
+            {column: F.coalesce("matched_id", column), "_compared": F.col("_compared") | F.col("matched_id").isNotNull()}
+        )
         fact = fact.drop("matched_id")
     rest = ["grid_position", "completed_laps", "car_number", "finish_position_text", "status"]
     order = [("finish_position", True), ("points", False), *[(c, True) for c in rest]]
-    return dedupe_by_key(fact.select(*FACT_COLUMNS), [*RESULT_KEY, "session_type"], order)
+    compared = fact.where("_compared").select(*FACT_COLUMNS)
+    return fact.where("NOT _compared").select(*FACT_COLUMNS).unionByName(
+        dedupe_by_key(compared, [*RESULT_KEY, "session_type"], order)
+    )
