@@ -14,6 +14,28 @@ def _plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_survivors_are_the_same_when_columns_are_read_apart(spark):
+    rows = [("a", 2, 5.0, "x", "p"), ("a", 2, 7.0, "z", "q"), ("a", 2, 7.0, "y", None), ("b", None, 1.0, None, "r"),
+            ("b", None, None, "a", "s"), ("c", None, None, None, None), (None, 3, 0.0, "k", "t"), (None, 1, 0.0, "l", "u")]
+    df = spark.createDataFrame(rows, "k string, place int, points double, status string, note string")
+    order = [("place", True), ("points", False), ("status", True), ("note", True)]
+    whole = sorted(dedupe_by_key(df, ["k"], order).collect(), key=str)
+    for apart in [(2,), (1, 2, -1), (-1,)]:
+        assert sorted(dedupe_by_key(df, ["k"], order, apart).collect(), key=str) == whole
+    assert "status" not in _plan(dedupe_by_key(df, ["k"], order, (2,)).select("k", "points")).split("LogicalRDD")[0]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.points_leader_changes,
+    ],
+)
+def test_reports_of_places_and_points_leave_other_columns_alone(spark, tables_dir, job):
+    steps = [line for line in _plan(job(spark, tables_dir)).splitlines() if "Relation [" not in line]
+    assert not any("positionText#" in line for line in steps)
+
+
 def test_id_repair_reads_a_fact_that_no_other_job_replaces(spark, tables_dir):
     spark.sql("DROP TABLE IF EXISTS gold.fact_results")
     core.orphan_id_repair(spark, tables_dir)
