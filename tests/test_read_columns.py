@@ -31,6 +31,7 @@ def test_survivors_are_the_same_when_columns_are_read_apart(spark):
         reports.points_leader_changes,
         reports.teammate_head_to_head,
         analytics.approx_points_quantiles,
+        reports.circuit_winners_by_decade,
     ],
 )
 def test_reports_of_places_and_points_leave_other_columns_alone(spark, tables_dir, job):
