@@ -32,6 +32,7 @@ def test_survivors_are_the_same_when_columns_are_read_apart(spark):
         reports.teammate_head_to_head,
         analytics.approx_points_quantiles,
         reports.circuit_winners_by_decade,
+        reports.season_summary,
     ],
 )
 def test_reports_of_places_and_points_leave_other_columns_alone(spark, tables_dir, job):
