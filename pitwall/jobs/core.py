@@ -102,7 +102,7 @@ def dim_constructors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Race and sprint entries stacked, tagged and flagged, with a folder for each season."""
     state = _state_of_results(spark, tables_dir)
-    fact = _table(Layers(spark, tables_dir).fact, "gold.fact_results", PARTITIONS["gold.fact_results"])
+    fact = _table(Layers(spark, tables_dir).whole_fact, "gold.fact_results", PARTITIONS["gold.fact_results"])
     spark.sql(f"ALTER TABLE gold.fact_results SET TBLPROPERTIES ('built_from' = '{state}')")
     return fact
 
@@ -135,7 +135,7 @@ def orphan_id_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     layers = Layers(spark, tables_dir)
     # A copy of its own: another job may replace the stored fact while this one reads it.
-    fact = stored(layers.fact, "fact")
+    fact = stored(layers.whole_fact, "fact")
     found = orphans.orphan_ids(fact, layers.silver("drivers"), "driver").unionByName(
         orphans.orphan_ids(fact, layers.silver("constructors"), "constructor")
     )

@@ -273,7 +273,7 @@ def default_scoring(spark: SparkSession) -> DataFrame:
 
 def assign_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every fact row rescored from the default scoring table."""
-    return reports.assign_points(Layers(spark, tables_dir).fact, default_scoring(spark))
+    return reports.assign_points(Layers(spark, tables_dir).whole_fact, default_scoring(spark))
 
 
 def points_rescore_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,4 +283,4 @@ def points_rescore_comparison(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """A bounded, ordered preview of the results fact."""
-    return reports.preview_rows(Layers(spark, tables_dir).fact, n)
+    return reports.preview_rows(Layers(spark, tables_dir).whole_fact, n)

@@ -18,8 +18,8 @@ _KEY = ["season", "round", "driverId", "constructorId"]
 def _fact(results: DataFrame, sprints: DataFrame) -> DataFrame:
     """The fact of two feed tables, with each season in few files of even size."""
     fact = gold.fact_results(
-        silver.silver_results(bronze_from_table(results, "results")),
-        silver.silver_sprints(bronze_from_table(sprints, "sprints")),
+        silver.silver_results(bronze_from_table(results, "results"), silver.WITHOUT_LINEAGE),
+        silver.silver_sprints(bronze_from_table(sprints, "sprints"), silver.WITHOUT_LINEAGE),
     )
     return fact.hint("rebalance", "season")
 
