@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.jobs.layers import Layers
 from pitwall.plans import approx, model
+from pitwall.session import stored
 
 # Seasons from this one on are held out when the model is trained.
 MODEL_CUTOFF_SEASON = 2015
@@ -30,6 +31,8 @@ def finish_position_model(
     spark: SparkSession, tables_dir: str, cutoff_season: int = MODEL_CUTOFF_SEASON
 ) -> DataFrame:
     """Train the finishing-place model on earlier seasons; held-out error per later season."""
-    features = model.finish_features(Layers(spark, tables_dir).fact).checkpoint()
+    # The features read the entries three times, and the model its features in every step.
+    entries = stored(Layers(spark, tables_dir).fact.select(*model.ENTRY_COLUMNS), "entries")
+    features = stored(model.finish_features(entries), "features")
     fitted = model.train(features, cutoff_season)
     return model.evaluate(fitted, features, cutoff_season)

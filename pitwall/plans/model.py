@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FORM_RACES = 5
+# The columns of the fact that features are made of.
+ENTRY_COLUMNS = ["season", "round", "driver_id", "constructor_id", "session_type", "grid_position", "finish_position"]
 FEATURES = ["grid_filled", "grid_unknown", "pit_lane_start", "team_prev_mean", "driver_form"]
 
 

@@ -44,3 +44,8 @@ def test_id_repair_reads_a_fact_that_no_other_job_replaces(spark, tables_dir):
     spark.sql("DROP TABLE IF EXISTS gold.fact_results")
     core.orphan_id_repair(spark, tables_dir)
     assert not spark.catalog.tableExists("gold.fact_results")
+
+
+def test_the_model_reads_stored_features(spark, tables_dir):
+    plan = analytics.finish_position_model(spark, tables_dir)
+    assert any("/features-" in f for f in plan.inputFiles())
