@@ -49,3 +49,13 @@ def test_id_repair_reads_a_fact_that_no_other_job_replaces(spark, tables_dir):
 def test_the_model_reads_stored_features(spark, tables_dir):
     plan = analytics.finish_position_model(spark, tables_dir)
     assert any("/features-" in f for f in plan.inputFiles())
+def test_revisions_copy_no_rows(spark):
+    at = dt.datetime(2025, 1, 1)
+    # Made-up results: a revised one, one delivered twice alike, and one whose points differ only in the sign of zero.
+    rows = [(2024, 1, "a", "t", 1.0, 1, None, "f1", at), (2024, 1, "a", "t", 1.0, None, None, "f2", at),
+            (2024, 1, "b", "t", None, None, "x", "f1", at), (2024, 1, "b", "t", None, None, "x", "f2", at),
+            (2024, 1, "c", "t", 0.0, 3, "x", "f1", at), (2024, 1, "c", "t", -0.0, 3, "x", "f2", at)]
+    schema = "season int, round int, driverId string, constructorId string, points float, position int, status string, file_name string, file_time timestamp"
+    found = quality.result_revisions(spark.createDataFrame(rows, schema))
+    assert [(r.driver_id, r.files, r.versions) for r in found.collect()] == [("a", 2, 2)]
+    assert "Expand" not in _plan(found)
