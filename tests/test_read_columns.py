@@ -46,9 +46,6 @@ def test_id_repair_reads_a_fact_that_no_other_job_replaces(spark, tables_dir):
     assert not spark.catalog.tableExists("gold.fact_results")
 
 
-def test_the_model_reads_stored_features(spark, tables_dir):
-    plan = analytics.finish_position_model(spark, tables_dir)
-    assert any("/features-" in f for f in plan.inputFiles())
 def test_revisions_copy_no_rows(spark):
     at = dt.datetime(2025, 1, 1)
     # Made-up results: a revised one, one delivered twice alike, and one whose points differ only in the sign of zero.
@@ -59,3 +56,16 @@ def test_revisions_copy_no_rows(spark):
     found = quality.result_revisions(spark.createDataFrame(rows, schema))
     assert [(r.driver_id, r.files, r.versions) for r in found.collect()] == [("a", 2, 2)]
     assert "Expand" not in _plan(found)
+
+
+def test_duplicates_are_found_by_digests(spark):
+    rows = [("a", "b", 0.0), ("a", "b", -0.0), ("ab", "", 0.0), (None, "-", 1.0), ("-", None, 1.0), (None, None, None), (None, None, None)]
+    df = spark.createDataFrame(rows, "x string, y string, z double").withColumn("name", F.struct("x", "y"))
+    found = quality.exact_duplicate_rows({"t": df})
+    assert [tuple(r) for r in found.collect()] == [("t", 7, 5, 2)]
+    assert "md5" in _plan(found)
+
+
+def test_the_model_reads_stored_features(spark, tables_dir):
+    plan = analytics.finish_position_model(spark, tables_dir)
+    assert any("/features-" in f for f in plan.inputFiles())
