@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.jobs import analytics, core, reports
 from pitwall.operators.keys import dedupe_by_key
-from pitwall.plans import quality
+from pitwall.plans import eras, quality
 
 
 def _plan(df):
@@ -69,3 +69,12 @@ def test_duplicates_are_found_by_digests(spark):
 def test_the_model_reads_stored_features(spark, tables_dir):
     plan = analytics.finish_position_model(spark, tables_dir)
     assert any("/features-" in f for f in plan.inputFiles())
+
+
+def test_shares_of_a_large_race_take_one_pass(spark):
+    # A made-up race in which every entry has a place of its own.
+    race = spark.range(1, 2001).select(F.lit(2024).alias("season"), F.lit(1).alias("round"), F.col("id").cast("string").alias("driverId"),
+                                       F.lit("t").alias("constructorId"), F.col("id").cast("int").alias("position"))
+    found = eras.finish_scores(race)
+    assert {r.position: r.score for r in found.collect()} == {place: (2000 - place) / 1999 for place in range(1, 2001)}
+    assert "RowFrame, 1, unboundedfollowing" not in _plan(found)
