@@ -337,30 +337,19 @@ def teammate_head_to_head(fact: DataFrame) -> DataFrame:
     """Per season, driver and team: classified teammates met and finished ahead of.
 
     Teammates are the other entries of the same team in the same race. No
-    pairs are formed: each team-race is reduced to a histogram of places,
-    from which every entry reads how many placed teammates it had and how
-    many of them finished behind it.
+    pairs are formed: within its team's race, an entry's rank from the last
+    place on tells how many finished behind it.
     """
-    races = _races(fact)
-    group = ["season", "round", "constructor_id"]
-    places = (
-        races.where(F.col("finish_position").isNotNull())
-        .groupBy(*group, "finish_position")
-        .agg(F.count(F.lit(1)).alias("_at"))
-    )
-    whole = Window.partitionBy(*group)
-    behind = (
-        Window.partitionBy(*group)
-        .orderBy(F.col("finish_position").desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    places = places.select(
-        *group,
-        "finish_position",
-        (F.sum("_at").over(whole) - 1).alias("_faced"),
-        F.coalesce(F.sum("_at").over(behind), F.lit(0)).alias("_beaten"),
+    crew = Window.partitionBy("season", "round", "constructor_id")
+    placed = F.col("finish_position").isNotNull()
+    behind = F.rank().over(crew.orderBy(F.desc_nulls_last("finish_position"))) - 1
+    per_entry = _races(fact).select(
+        "season",
+        "driver_id",
+        "constructor_id",
+        F.when(placed, F.count("finish_position").over(crew) - 1).alias("_faced"),
+        F.when(placed, behind).alias("_beaten"),
     )
-    per_entry = races.join(places, group + ["finish_position"], "left")
     return per_entry.groupBy("season", "driver_id", "constructor_id").agg(
         F.count(F.lit(1)).alias("races"),
         F.coalesce(F.sum("_faced"), F.lit(0)).cast("bigint").alias("teammates_faced"),

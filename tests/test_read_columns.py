@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitwall.jobs import analytics, core, reports
 from pitwall.operators.keys import dedupe_by_key
 from pitwall.plans import eras, quality
+from pitwall.plans.reports import teammate_head_to_head
 
 
 def _plan(df):
@@ -78,3 +79,14 @@ def test_shares_of_a_large_race_take_one_pass(spark):
     found = eras.finish_scores(race)
     assert {r.position: r.score for r in found.collect()} == {place: (2000 - place) / 1999 for place in range(1, 2001)}
     assert "RowFrame, 1, unboundedfollowing" not in _plan(found)
+
+
+def test_teammates_are_compared_without_a_join(spark):
+    # Made-up entries of one team, with equal places and one without a place, and of a driver alone in a team.
+    rows = [("a", "t", 3), ("b", "t", 5), ("c", "t", 5), ("d", "t", None), ("e", "u", 1)]
+    fact = spark.createDataFrame(rows, "driver_id string, constructor_id string, finish_position int").withColumns(
+        {"season": F.lit(2024), "round": F.lit(1), "session_type": F.lit("RACE")})
+    found = teammate_head_to_head(fact)
+    assert {r.driver_id: (r.races, r.teammates_faced, r.teammates_beaten) for r in found.collect()} == {
+        "a": (1, 2, 2), "b": (1, 2, 0), "c": (1, 2, 0), "d": (1, 0, 0), "e": (1, 0, 0)}
+    assert "Join" not in _plan(found)
