@@ -31,10 +31,10 @@ DEFAULT_AS_OF = date(2024, 7, 1)
 DEFAULT_SINCE = datetime(2026, 7, 1, tzinfo=timezone.utc)
 
 
-def _table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def _table(df: DataFrame, name: str, partition_by: Sequence[str] = (), as_they_lie: bool = False) -> DataFrame:
     """Write ``df`` as table ``name``, replacing it, and return the table."""
     spark = df.sparkSession
-    sinks.write_overwrite(df, name, tables_root(spark), partition_by=partition_by)
+    sinks.write_overwrite(df, name, tables_root(spark), partition_by=partition_by, as_they_lie=as_they_lie)
     return spark.table(name).select(df.columns)
 
 
@@ -102,7 +102,7 @@ def dim_constructors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Race and sprint entries stacked, tagged and flagged, with a folder for each season."""
     state = _state_of_results(spark, tables_dir)
-    fact = _table(Layers(spark, tables_dir).whole_fact, "gold.fact_results", PARTITIONS["gold.fact_results"])
+    fact = _table(Layers(spark, tables_dir).whole_fact, "gold.fact_results", PARTITIONS["gold.fact_results"], as_they_lie=True)
     spark.sql(f"ALTER TABLE gold.fact_results SET TBLPROPERTIES ('built_from' = '{state}')")
     return fact
 

@@ -26,13 +26,14 @@ def table_path(warehouse: str, name: str) -> str:
 
 
 def write_overwrite(
-    df: DataFrame, name: str, warehouse: str, fmt: str = "parquet", partition_by=()
+    df: DataFrame, name: str, warehouse: str, fmt: str = "parquet", partition_by=(), as_they_lie: bool = False
 ) -> int:
     """Create or fully replace table ``name`` (``layer.table``); return its row count.
 
     The count is observed while the rows are written, so it costs no second
     pass over the data. With ``partition_by`` every value gets few files of even
-    size, and those of values that are gone are removed.
+    size, and those of values that are gone are removed. ``as_they_lie`` says that the rows
+    of a value are in few tasks already, so that they need not move.
     """
     spark = df.sparkSession
     namespace = name.split(".")[0]
@@ -40,7 +41,7 @@ def write_overwrite(
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "VIEW":
         spark.sql(f"DROP VIEW {name}")
     rows = Observation(f"rows_{name.replace('.', '_')}")
-    dealt = df.hint("rebalance", *partition_by) if partition_by else df
+    dealt = df.hint("rebalance", *partition_by) if partition_by and not as_they_lie else df
     observed = dealt.observe(rows, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode("overwrite").format(fmt).option("path", table_path(warehouse, name))
     if partition_by:

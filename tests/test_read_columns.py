@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.jobs import analytics, core, reports
+from pitwall.jobs.layers import Layers
 from pitwall.operators.keys import dedupe_by_key
 from pitwall.plans import eras, quality
 from pitwall.plans.reports import teammate_head_to_head
@@ -90,3 +91,8 @@ def test_teammates_are_compared_without_a_join(spark):
     assert {r.driver_id: (r.races, r.teammates_faced, r.teammates_beaten) for r in found.collect()} == {
         "a": (1, 2, 2), "b": (1, 2, 0), "c": (1, 2, 0), "d": (1, 0, 0), "e": (1, 0, 0)}
     assert "Join" not in _plan(found)
+
+
+def test_the_stored_fact_moves_its_rows_once(spark, tables_dir):
+    plan = Layers(spark, tables_dir).whole_fact._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Exchange rangepartitioning(season") == 2
