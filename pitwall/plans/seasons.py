@@ -16,17 +16,16 @@ _KEY = ["season", "round", "driverId", "constructorId"]
 
 
 def _fact(results: DataFrame, sprints: DataFrame) -> DataFrame:
-    """The fact of two feed tables, with each season in few files of even size."""
-    fact = gold.fact_results(
-        silver.silver_results(bronze_from_table(results, "results"), silver.WITHOUT_LINEAGE),
-        silver.silver_sprints(bronze_from_table(sprints, "sprints"), silver.WITHOUT_LINEAGE),
+    """The fact of two feed tables, with each season in few tasks."""
+    return gold.fact_results(
+        silver.silver_results(silver.by_season(bronze_from_table(results, "results")), silver.WITHOUT_LINEAGE),
+        silver.silver_sprints(silver.by_season(bronze_from_table(sprints, "sprints")), silver.WITHOUT_LINEAGE),
     )
-    return fact.hint("rebalance", "season")
 
 
 def write_fact_by_season(results: DataFrame, sprints: DataFrame, name: str, warehouse: str) -> int:
     """Write the fact of the feed tables as table ``name``, a folder per season; return its row count."""
-    return sinks.write_overwrite(_fact(results, sprints), name, warehouse, partition_by=["season"])
+    return sinks.write_overwrite(_fact(results, sprints), name, warehouse, partition_by=["season"], as_they_lie=True)
 
 
 def refresh_seasons(

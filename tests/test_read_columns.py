@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitwall.jobs import analytics, core, reports
 from pitwall.jobs.layers import Layers
 from pitwall.operators.keys import dedupe_by_key
-from pitwall.plans import eras, quality
+from pitwall.plans import eras, quality, seasons
 from pitwall.plans.reports import teammate_head_to_head
 
 
@@ -96,3 +96,9 @@ def test_teammates_are_compared_without_a_join(spark):
 def test_the_stored_fact_moves_its_rows_once(spark, tables_dir):
     plan = Layers(spark, tables_dir).whole_fact._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == plan.count("Exchange rangepartitioning(season") == 2
+
+
+def test_a_refresh_of_seasons_moves_its_rows_once(spark, tables_dir):
+    feeds = Layers(spark, tables_dir).feeds
+    plan = seasons._fact(feeds.table("results"), feeds.table("sprints"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Exchange rangepartitioning(season") == 2
