@@ -243,7 +243,7 @@ def wins_by_circuit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def circuit_winners_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most successful drivers and teams at each circuit per decade."""
     layers = Layers(spark, tables_dir)
-    return reports.circuit_winners_by_decade(layers.fact, layers.dim_races)
+    return reports.circuit_winners_by_decade(layers.wins, layers.dim_races)
 
 
 def circuit_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs shuffle and read only what their result needs."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,3 +103,9 @@ def test_a_refresh_of_seasons_moves_its_rows_once(spark, tables_dir):
     feeds = Layers(spark, tables_dir).feeds
     plan = seasons._fact(feeds.table("results"), feeds.table("sprints"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == plan.count("Exchange rangepartitioning(season") == 2
+
+
+def test_wins_are_found_among_winning_rows(spark, tables_dir):
+    layers = Layers(spark, tables_dir)
+    assert sorted(layers.wins.collect(), key=str) == sorted(layers.fact.where("is_win").collect(), key=str)
+    assert re.search(r"Filter .*\(position#\d+ = 1\)", _plan(reports.circuit_winners_by_decade(spark, tables_dir)))
