@@ -18,7 +18,7 @@ from pitwall.jobs.layers import Layers
 from pitwall.plans import cube, deliveries, nationalities, orphans, seasons, standings
 from pitwall.plans.gold import FACT_COLUMNS
 from pitwall.plans.refresh import CONSTRUCTOR_STANDINGS_VIEW, DRIVER_STANDINGS_VIEW, PARTITIONS
-from pitwall.plans.silver import SILVER_BUILDERS
+from pitwall.plans.silver import SILVER_BUILDERS, laid_out
 from pitwall.session import hadoop_fs, state_of, stored, tables_root, warehouse_root
 from pitwall.sources import sinks
 from pitwall.sources.tables import FeedTables, bronze_from_table
@@ -43,7 +43,7 @@ def _silver_table(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     loaded = Observation(f"bronze_{feed}")
     tables = FeedTables(spark, tables_dir)
     bronze = bronze_from_table(tables.table(feed), feed, source_prefix=f"{tables_dir.rstrip('/')}/")
-    bronze = bronze.observe(loaded, F.count(F.lit(1)).alias("rows"))
+    bronze = laid_out(feed, bronze).observe(loaded, F.count(F.lit(1)).alias("rows"))
     kept = sinks.write_overwrite(SILVER_BUILDERS[feed](bronze), f"silver.{feed}", tables_root(spark))
     spark.sql(f"ALTER TABLE silver.{feed} SET TBLPROPERTIES ('rows_removed' = '{loaded.get['rows'] - kept}')")
     return spark.table(f"silver.{feed}")

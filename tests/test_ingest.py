@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.jobs import core, ingest
+from pitwall.sources import sinks
 from pitwall.sources.schemas import FEEDS, LINEAGE
 from pitwall.sources.tables import FeedTables, feed_rows
 from tests.oracle import spark_rows
@@ -173,3 +174,19 @@ def test_registered_table_moves_in_the_catalog_and_keeps_its_old_files(spark, tm
     with pytest.raises(ValueError, match="managed"):
         sinks.register_table(spark, "silver.managed", new)
     assert spark.table("silver.managed").count() == 1
+
+
+@pytest.mark.parametrize("job", [ingest.full_refresh, ingest.results_validation_quarantine, core.silver_results])
+def test_stored_results_are_moved_once_and_not_sorted_before(spark, tables_dir, monkeypatch, job):
+    plans = {}
+    write = sinks.write_overwrite
+
+    def noted(df, name, *args, **kwargs):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, name, *args, **kwargs)
+
+    monkeypatch.setattr(sinks, "write_overwrite", noted)
+    job(spark, tables_dir)
+    plan = plans["silver.results"]
+    assert plan.count("Exchange") == 1
+    assert "Sort" not in plan.split("Exchange")[1]
